@@ -40,13 +40,14 @@ def usd(col: Column) -> Column:
     return col / F.lit(100.0)
 
 
-def usd_sum(col: Column = F.col("amount_usd_minor")) -> Column:
+def usd_sum(col: Column | None = None) -> Column:
     """Sum of USD hundredths as units; null when no row has a rate."""
-    return usd(F.sum(col))
+    return usd(F.sum(F.col("amount_usd_minor") if col is None else col))
 
 
-def usd_sum_or_zero(col: Column = F.col("amount_usd_minor")) -> Column:
-    return usd(F.coalesce(F.sum(col), F.lit(0)))
+def usd_sum_or_zero(col: Column | None = None) -> Column:
+    """Sum of USD hundredths as units; 0 when no row has a rate."""
+    return usd(F.coalesce(F.sum(F.col("amount_usd_minor") if col is None else col), F.lit(0)))
 
 
 def since(ev: DataFrame, start_day) -> DataFrame:
