@@ -7,22 +7,15 @@ import math
 from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
-from pathlib import Path
-
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parents[1] / "paycanon" / "plans" / "sql"
+from paycanon.plans.reference_sql import SQL_DIR, statement
 TABLES = ("card_feed", "transfer_feed", "bill_feed", "fx_rates", "legacy_events", "quarantine_history")
 JSON_COLUMNS = {"counterparty_metadata", "payment_method_details", "raw_payload", "raw"}
 
 
 def oracle_sql(name: str) -> str:
-    """The SQL of a query; files that read canonical_events get it as a CTE."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    if name != "canonical_events" and "canonical_events" in text:
-        canonical = (SQL_DIR / "canonical_events.sql").read_text()
-        text = f"WITH canonical_events AS (\n{canonical}\n)\n{text}"
-    return text
+    return statement(name)
 
 
 def run_oracle(data_dir: str, name: str):
