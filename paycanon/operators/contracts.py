@@ -129,6 +129,21 @@ def contract_message(violations: Column) -> Column:
     )
 
 
+# A routing filter must run on the routed rows.  Pushed further down, it
+# would be rewritten in terms of every parser and contract rule below it,
+# which multiplies both planning and per-row work.  The optimizer does not
+# push filters through a projection with a non-deterministic column, so the
+# routing projection carries one (the partition id, free to compute) and the
+# routing filters reference it.
+ROUTE_FENCE = "_route_fence"
+
+
+def routed_where(routed: DataFrame, valid: bool) -> DataFrame:
+    """The valid (or the rejected) rows of a routed frame."""
+    ok = F.col("error_stage").isNull() if valid else F.col("error_stage").isNotNull()
+    return routed.where(ok & (F.col(ROUTE_FENCE) >= 0))
+
+
 def route_rows(adapted_and_checked: DataFrame) -> DataFrame:
     """Add ``error``, ``error_stage`` and ``error_codes`` (all null when valid).
 
@@ -137,6 +152,7 @@ def route_rows(adapted_and_checked: DataFrame) -> DataFrame:
     adapter_err = F.col("adapter_error")
     contract_bad = F.size("violations") > 0
     return adapted_and_checked.withColumns({
+        ROUTE_FENCE: F.spark_partition_id(),
         "error_stage": F.when(adapter_err.isNotNull(), F.lit("adapter"))
                         .when(contract_bad, F.lit("contract")),
         "error": F.when(adapter_err.isNotNull(), adapter_err)
@@ -152,9 +168,8 @@ def split_quarantine(routed: DataFrame, run_ts: str) -> tuple[DataFrame, DataFra
     Every row lands in exactly one of them; a rejected row keeps its raw
     record, error text, stage and codes.
     """
-    valid = F.col("error_stage").isNull()
-    events = routed.where(valid).select(*S.CANONICAL_COLUMNS)
-    quarantine = routed.where(~valid).select(
+    events = routed_where(routed, True).select(*S.CANONICAL_COLUMNS)
+    quarantine = routed_where(routed, False).select(
         F.lit(run_ts).alias("run_ts"),
         F.col("source_squad").alias("squad"),
         F.col("raw_payload").alias("raw"),

@@ -37,6 +37,21 @@ from ..operators.migration import upgrade_legacy as upgrade
 from ..session import ensure_session_settings, shared_work_dir
 from ..sources.feeds import scan_feed_table, scan_legacy, scan_rates
 from ..sources.store import scan_canonical, scan_quarantine
+from ..streaming.ingest import (
+    FeedFiles,
+    StreamFolders,
+    read_feed_stream,
+    routed_stream,
+    run_until_caught_up,
+    start_stream_ingest,
+    valid_event_stream,
+)
+from ..streaming.views import (
+    daily_volume_view,
+    open_authorizations_view,
+    start_daily_volume,
+    start_open_authorizations,
+)
 from . import jobs
 
 INGESTED_AT = "2026-04-01T06:00:00Z"
@@ -483,3 +498,66 @@ def overdue_bills(spark, data_dir):
 
 def latest_events(spark, data_dir):
     return M.latest_events(events(spark, data_dir), 50)
+
+
+# -------------------------------------------------------------- streaming ----
+
+def _feed_streams(spark, data_dir, squads=None):
+    base = data_dir.rstrip("/")
+    wanted = squads or list(FEED_TABLES)
+    return {
+        squad: read_feed_stream(spark, FeedFiles(base, f"{FEED_TABLES[squad]}.parquet"),
+                                S.FEED_COLUMNS[squad], max_files_per_trigger=1)
+        for squad in wanted
+    }
+
+
+def _stream_root(spark, data_dir) -> str:
+    ensure_session_settings(spark)
+    return f"{run_folders(spark, data_dir).root}/stream"
+
+
+def stream_ingest_feeds(spark, data_dir):
+    """Ingest the feeds as streams; final counts per squad once caught up.
+
+    Input rows are counted from the feed files, stored and quarantined rows
+    from what the two streaming sinks committed.
+    """
+    root = _stream_root(spark, data_dir)
+    folders = StreamFolders(f"{root}/canonical", f"{root}/quarantine", f"{root}/checkpoints")
+    run_until_caught_up(start_stream_ingest(_feed_streams(spark, data_dir), rates(spark, data_dir),
+                                            folders, INGESTED_AT))
+    marks = [raw.select(F.lit(squad).alias("squad"), F.lit(1).alias("i"), F.lit(0).alias("v"),
+                        F.lit(0).alias("q"))
+             for squad, raw in feeds(spark, data_dir).items()]
+    marks.append(scan_canonical(spark, folders.store).select(
+        F.col("source_squad").alias("squad"), F.lit(0).alias("i"), F.lit(1).alias("v"), F.lit(0).alias("q")))
+    marks.append(scan_quarantine(spark, folders.quarantine).select(
+        "squad", F.lit(0).alias("i"), F.lit(0).alias("v"), F.lit(1).alias("q")))
+    stacked = marks[0]
+    for m in marks[1:]:
+        stacked = stacked.unionByName(m)
+    return (stacked.groupBy("squad")
+            .agg(F.sum("i").cast("bigint").alias("input_rows"), F.sum("v").cast("bigint").alias("valid_rows"),
+                 F.sum("q").cast("bigint").alias("quarantined_rows"))
+            .where(F.col("input_rows") > 0).orderBy("squad"))
+
+
+def stream_daily_volume(spark, data_dir):
+    """Daily settled volume per payment type, maintained by a streaming aggregation."""
+    root = _stream_root(spark, data_dir)
+    events = valid_event_stream(routed_stream(_feed_streams(spark, data_dir), rates(spark, data_dir),
+                                              INGESTED_AT))
+    run_until_caught_up([start_daily_volume(events, f"{root}/daily_volume",
+                                            f"{root}/checkpoints/daily_volume")])
+    return daily_volume_view(spark, f"{root}/daily_volume")
+
+
+def stream_open_authorizations(spark, data_dir):
+    """Authorizations with no capture so far, maintained from the card stream."""
+    root = _stream_root(spark, data_dir)
+    cards = valid_event_stream(routed_stream(_feed_streams(spark, data_dir, ["cards"]),
+                                             rates(spark, data_dir), INGESTED_AT))
+    run_until_caught_up([start_open_authorizations(cards, f"{root}/open_authorizations",
+                                                   f"{root}/checkpoints/open_authorizations")])
+    return open_authorizations_view(spark, f"{root}/open_authorizations")
