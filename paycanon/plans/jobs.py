@@ -14,6 +14,7 @@ from ..operators.adapters import ADAPTED_COLUMNS, Adapter, unify_feeds
 from ..operators.contracts import check_contract, route_rows, split_quarantine
 from ..operators.fx import convert_to_usd
 from ..operators.migration import upgrade_legacy
+from ..sources.feeds import spread
 from ..sources.store import write_canonical, write_migrated, write_quarantine
 
 REPORT_SCHEMA = "squad string, input_rows bigint, valid_rows bigint, quarantined_rows bigint"
@@ -32,7 +33,8 @@ def validated_rows(feeds: Mapping[str, DataFrame], rates: DataFrame, ingested_at
     ``error_stage`` and ``error_codes``; the error columns are null for a
     valid event.
     """
-    adapted = unify_feeds(feeds, ingested_at, adapters)
+    spread_feeds = {squad: spread(raw) for squad, raw in feeds.items()}
+    adapted = unify_feeds(spread_feeds, ingested_at, adapters)
     converted = convert_to_usd(adapted, rates, ingested_at)
     extra = ("adapter_error", "adapter_error_code")
     checked = check_contract(converted.select(*S.CANONICAL_COLUMNS, *extra), ignore=extra)

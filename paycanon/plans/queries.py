@@ -35,7 +35,7 @@ from ..operators.fx import convert_to_usd as add_usd
 from ..operators.contracts import check_legacy_contract as legacy_contract
 from ..operators.migration import upgrade_legacy as upgrade
 from ..session import ensure_session_settings, shared_work_dir
-from ..sources.feeds import scan_feed_table, scan_legacy, scan_rates
+from ..sources.feeds import scan_feed_table, scan_legacy, scan_rates, spread
 from ..sources.store import scan_canonical, scan_quarantine
 from ..streaming.ingest import (
     FeedFiles,
@@ -217,7 +217,7 @@ def _adapter_view(adapted: DataFrame, id_name: str, cols: list[str]) -> DataFram
 
 def adapt_cards_view(spark, data_dir):
     """Each card row mapped to event fields, or flagged as not mappable."""
-    adapted = adapt_cards(feeds(spark, data_dir)["cards"], INGESTED_AT)
+    adapted = adapt_cards(spread(feeds(spark, data_dir)["cards"]), INGESTED_AT)
     return _adapter_view(adapted, "txn_id", [
         "event_type", "status", "amount_minor", "currency", "customer_id", "counterparty_id",
         "counterparty_name", "status_reason", "initiated_at", "completed_at"])
@@ -225,7 +225,7 @@ def adapt_cards_view(spark, data_dir):
 
 def adapt_transfers_view(spark, data_dir):
     """Each transfer row mapped to event fields, or flagged as not mappable."""
-    adapted = adapt_transfers(feeds(spark, data_dir)["transfers"], INGESTED_AT)
+    adapted = adapt_transfers(spread(feeds(spark, data_dir)["transfers"]), INGESTED_AT)
     return _adapter_view(adapted, "transfer_uuid", [
         "event_type", "status", "amount_minor", "currency", "customer_id", "counterparty_id",
         "initiated_at", "completed_at"])
@@ -233,7 +233,7 @@ def adapt_transfers_view(spark, data_dir):
 
 def adapt_bills_view(spark, data_dir):
     """Each bill row mapped to event fields, or flagged as not mappable."""
-    adapted = adapt_bills(feeds(spark, data_dir)["bill_payments"], INGESTED_AT)
+    adapted = adapt_bills(spread(feeds(spark, data_dir)["bill_payments"]), INGESTED_AT)
     return _adapter_view(adapted, "id", [
         "event_type", "status", "amount_minor", "currency", "customer_id", "counterparty_id",
         "counterparty_name", "initiated_at", "completed_at"])
@@ -241,7 +241,8 @@ def adapt_bills_view(spark, data_dir):
 
 def check_contract(spark, data_dir):
     """Contract violations of every row the adapters accept."""
-    adapted = unify_feeds(feeds(spark, data_dir), INGESTED_AT).where(F.col("adapter_error").isNull())
+    spread_feeds = {squad: spread(raw) for squad, raw in feeds(spark, data_dir).items()}
+    adapted = unify_feeds(spread_feeds, INGESTED_AT).where(F.col("adapter_error").isNull())
     converted = add_usd(adapted, rates(spark, data_dir), INGESTED_AT)
     checked = contract_check(converted.select(*S.CANONICAL_COLUMNS))
     return checked.select("source_squad", "source_event_id", "violations",

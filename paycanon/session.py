@@ -21,6 +21,9 @@ def build_session(app_name: str = "paycanon", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Generated methods above 8000 bytes of bytecode are never JIT-compiled
+        # by HotSpot; the adapters' wide projections fall back to split code.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:

@@ -18,6 +18,22 @@ def as_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a feed that arrives as a few large files over the cluster.
+
+    A file with one row group is read by one task, which would run the whole
+    feed's parsing on one core.  When the input has fewer partitions than the
+    cluster's parallelism it is redistributed round-robin; large inputs,
+    which already have many partitions, pass through without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV export as text columns; blank fields are null.
 
