@@ -19,12 +19,16 @@ QUERY_FUNCTIONS = {"adapt_cards": Q.adapt_cards_view, "adapt_transfers": Q.adapt
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-@pytest.fixture(scope="module")
-def sf001(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """sf0.01, and the small copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_oracle(spark, sf001, name):
+def test_query_matches_oracle(spark, folder, name):
     fn = QUERY_FUNCTIONS.get(name) or getattr(Q, name)
-    assert_same(fn(spark, sf001), sf001, name, ordered=name in ORDERED)
+    assert_same(fn(spark, folder), folder, name, ordered=name in ORDERED)
