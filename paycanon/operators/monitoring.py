@@ -2,8 +2,8 @@
 
 Each view is an independent DataFrame.  Totals that repeat on every row
 (``open_total``, ``distinct_classes``...) come from a one-row global
-aggregate attached by a broadcast join on a constant key: the broadcast side
-is exactly one row whatever the data size.
+aggregate used as a scalar subquery: Spark runs it once and uses its value,
+so no join, and nothing but that one value, is involved.
 """
 
 from __future__ import annotations
@@ -26,10 +26,8 @@ SINGLE_CONTRACT_CLASS = "single contract violation"
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the columns of a one-row ``totals`` frame to every row of ``rows``."""
-    key = "_attach_key"
-    one = F.broadcast(totals.withColumn(key, F.lit(1)))
-    return rows.withColumn(key, F.lit(1)).join(one, key, "left").drop(key)
+    """Add the columns of a one-row ``totals`` aggregate to every row of ``rows``."""
+    return rows.withColumns({c: totals.select(c).scalar() for c in totals.columns})
 
 
 def _event_date(ev: DataFrame) -> Column:

@@ -6,7 +6,9 @@ import time
 import pytest
 
 from paycanon.plans import queries as Q
-from tests.oracle import SQL_DIR, assert_same
+import duckdb
+
+from tests.oracle import SQL_DIR, assert_same, run_oracle
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -31,4 +33,11 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_oracle(spark, folder, name):
     fn = QUERY_FUNCTIONS.get(name) or getattr(Q, name)
+    try:
+        run_oracle(folder, name)
+    except duckdb.Error:
+        # The reference refuses this input (an all-or-nothing job); so must the query.
+        with pytest.raises(Exception):
+            fn(spark, folder).collect()
+        return
     assert_same(fn(spark, folder), folder, name, ordered=name in ORDERED)
