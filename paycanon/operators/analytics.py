@@ -394,24 +394,23 @@ def duplicate_events(ev: DataFrame) -> DataFrame:
 
     identical_copies = copies minus the number of distinct rows among them,
     comparing every column but raw_payload, the two bags as parsed objects.
-    Two groupings (per distinct row, then per key) combine a key with very
-    many copies inside each task before the shuffle.
+    Only keys are shuffled to find the repeated ones; whole rows are compared
+    only for those keys, reached by a semi-join.  Both groupings combine a
+    key's rows inside each task before the shuffle.
     """
     bags = ("counterparty_metadata", "payment_method_details")
     plain = [c for c in S.CANONICAL_COLUMNS if c not in S.JSON_COLUMNS]
+    repeated = (
+        ev.groupBy("idempotency_key")
+        .agg(F.min("source_squad").alias("source_squad"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    rows = ev.join(repeated.select("idempotency_key"), "idempotency_key", "left_semi")
     distinct_rows = (
-        ev.select(*plain, *[_parsed_bag(c).alias(c) for c in bags])
-        .groupBy(*plain, *bags)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        rows.select(*plain, *[_parsed_bag(c).alias(c) for c in bags]).distinct()
+        .groupBy("idempotency_key").agg(F.count(F.lit(1)).alias("_distinct"))
     )
-    return (
-        distinct_rows.groupBy("idempotency_key")
-        .agg(
-            F.min("source_squad").alias("source_squad"),
-            F.sum("_n").alias("copies"),
-            F.count(F.lit(1)).alias("_distinct"),
-        )
-        .where(F.col("copies") > 1)
-        .select("idempotency_key", "source_squad", "copies",
-                (F.col("copies") - F.col("_distinct")).alias("identical_copies"))
+    return repeated.join(distinct_rows, "idempotency_key").select(
+        "idempotency_key", "source_squad", "copies",
+        (F.col("copies") - F.col("_distinct")).alias("identical_copies"),
     )
