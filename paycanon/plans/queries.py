@@ -513,6 +513,11 @@ def _feed_streams(spark, data_dir, squads=None):
     }
 
 
+def _cores(spark) -> int:
+    """The session's parallelism: the table files here are single files."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _stream_root(spark, data_dir) -> str:
     ensure_session_settings(spark)
     return f"{run_folders(spark, data_dir).root}/stream"
@@ -527,7 +532,7 @@ def stream_ingest_feeds(spark, data_dir):
     root = _stream_root(spark, data_dir)
     folders = StreamFolders(f"{root}/canonical", f"{root}/quarantine", f"{root}/checkpoints")
     run_until_caught_up(start_stream_ingest(_feed_streams(spark, data_dir), rates(spark, data_dir),
-                                            folders, INGESTED_AT))
+                                            folders, INGESTED_AT, spread_partitions=_cores(spark)))
     marks = [raw.select(F.lit(squad).alias("squad"), F.lit(1).alias("i"), F.lit(0).alias("v"),
                         F.lit(0).alias("q"))
              for squad, raw in feeds(spark, data_dir).items()]
@@ -548,7 +553,7 @@ def stream_daily_volume(spark, data_dir):
     """Daily settled volume per payment type, maintained by a streaming aggregation."""
     root = _stream_root(spark, data_dir)
     events = valid_event_stream(routed_stream(_feed_streams(spark, data_dir), rates(spark, data_dir),
-                                              INGESTED_AT))
+                                              INGESTED_AT, spread_partitions=_cores(spark)))
     run_until_caught_up([start_daily_volume(events, f"{root}/daily_volume",
                                             f"{root}/checkpoints/daily_volume")])
     return daily_volume_view(spark, f"{root}/daily_volume")
@@ -558,7 +563,8 @@ def stream_open_authorizations(spark, data_dir):
     """Authorizations with no capture so far, maintained from the card stream."""
     root = _stream_root(spark, data_dir)
     cards = valid_event_stream(routed_stream(_feed_streams(spark, data_dir, ["cards"]),
-                                             rates(spark, data_dir), INGESTED_AT))
+                                             rates(spark, data_dir), INGESTED_AT,
+                                             spread_partitions=_cores(spark)))
     run_until_caught_up([start_open_authorizations(cards, f"{root}/open_authorizations",
                                                    f"{root}/checkpoints/open_authorizations")])
     return open_authorizations_view(spark, f"{root}/open_authorizations")

@@ -52,8 +52,15 @@ def read_feed_stream(spark: SparkSession, files: FeedFiles, columns,
 
 
 def routed_stream(feeds: Mapping[str, DataFrame], rates: DataFrame, ingested_at,
-                  adapters: Mapping[str, Adapter] | None = None) -> DataFrame:
-    """Streamed feed rows adapted, converted with the static rate table, checked and routed."""
+                  adapters: Mapping[str, Adapter] | None = None,
+                  spread_partitions: int | None = None) -> DataFrame:
+    """Streamed feed rows adapted, converted with the static rate table, checked and routed.
+
+    ``spread_partitions`` redistributes each micro-batch round-robin before
+    parsing, for feeds that arrive as a few large files (one task each).
+    """
+    if spread_partitions:
+        feeds = {squad: raw.repartition(spread_partitions) for squad, raw in feeds.items()}
     adapted = unify_feeds(feeds, ingested_at, adapters)
     converted = convert_to_usd(adapted, rates, ingested_at)
     extra = ("adapter_error", "adapter_error_code")
@@ -75,14 +82,17 @@ class StreamFolders:
 
 def start_stream_ingest(feeds: Mapping[str, DataFrame], rates: DataFrame, folders: StreamFolders,
                         ingested_at, available_now: bool = True,
-                        processing_time: str | None = None) -> list[StreamingQuery]:
+                        processing_time: str | None = None,
+                        spread_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the events and rejects queries; returns both handles.
 
     With ``available_now`` the queries process what has arrived and stop;
     otherwise they run on ``processing_time`` triggers until stopped.
     """
-    routed = routed_stream(feeds, rates, ingested_at)
-    events = with_event_date(valid_event_stream(routed))
+    routed = routed_stream(feeds, rates, ingested_at, spread_partitions=spread_partitions)
+    # Grouping a batch by the partition columns makes each task write few
+    # partition folders, so a batch adds about one file per day and type.
+    events = with_event_date(valid_event_stream(routed)).repartition(*S.STORE_PARTITION_COLUMNS)
     rejects = routed_where(routed, False).select(
         F.lit(run_label(ingested_at)).alias("run_ts"),
         F.col("source_squad").alias("squad"),
