@@ -173,15 +173,75 @@ def _latency_row(lat: DataFrame, quantiles: Column) -> DataFrame:
     )
 
 
+def exact_percentiles(values: DataFrame, col: str, ps, buckets: int = 100_000) -> DataFrame:
+    """Exact continuous percentiles of ``col`` without gathering the values.
+
+    One row: ``n``, ``min``, ``max`` and ``q`` (the percentiles, in the order
+    of ``ps``).  Each percentile is read at position p x (n-1) of the sorted
+    values and interpolated linearly, as the ``percentile`` aggregate does.
+
+    Values are counted per distinct value (a distributed aggregation), the
+    value range is cut into at most ``buckets`` equal-width buckets, and the
+    cumulative counts of those buckets locate the few buckets holding the
+    wanted ranks.  Only those buckets' distinct values are then ranked.  No
+    task holds more than one bucket table or one bucket's distinct values,
+    whatever the number of rows.
+    """
+    ps = [float(p) for p in ps]
+    v = F.col(col)
+    stats = values.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+    n, lo, hi = (stats.select(c).scalar() for c in ("n", "lo", "hi"))
+    width = F.when(hi > lo, (hi - lo) / F.lit(buckets)).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((v - lo) / width), F.lit(buckets - 1)).cast("int")
+    per_value = (values.where(v.isNotNull()).groupBy(bucket.alias("b"), v.alias("x"))
+                 .agg(F.count(F.lit(1)).alias("c")))
+    # Ranks wanted: the two neighbours of every position p x (n-1).
+    positions = [F.lit(p) * (n - F.lit(1)) for p in ps]
+    wanted = F.array(*[F.floor(pos) for pos in positions], *[F.ceil(pos) for pos in positions])
+    # The bucket table has at most ``buckets`` rows, so one ordered window is bounded.
+    per_bucket = per_value.groupBy("b").agg(F.sum("c").alias("bc"))
+    starts = per_bucket.withColumns({
+        "start": F.coalesce(F.sum("bc").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0)),
+        "wanted": wanted,
+    })
+    holding = starts.where(F.exists("wanted", lambda r: (r >= F.col("start")) & (r < F.col("start") + F.col("bc"))))
+    ranked = per_value.join(F.broadcast(holding.select("b", "start", "wanted")), "b").withColumn(
+        "first", F.col("start") + F.coalesce(
+            F.sum("c").over(Window.partitionBy("b").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)))
+    # Each wanted rank r falls in exactly one distinct value's rank range.
+    hits = ranked.select("x", F.explode(F.filter(
+        "wanted", lambda r: (r >= F.col("first")) & (r < F.col("first") + F.col("c")))).alias("r"))
+    by_rank = hits.groupBy("r").agg(F.min("x").alias("x"))
+    k = len(ps)
+    picks = by_rank.agg(F.map_from_entries(F.collect_list(F.struct("r", "x"))).alias("m"))
+    quantiles = []
+    for i, pos in enumerate(positions):
+        x_lo = F.element_at(F.col("m"), F.floor(pos))
+        x_hi = F.element_at(F.col("m"), F.ceil(pos))
+        quantiles.append(x_lo + (pos - F.floor(pos)) * (x_hi - x_lo))
+    return picks.select(n.alias("n"), lo.alias("min"), hi.alias("max"),
+                        F.when(n > 0, F.array(*quantiles)).alias("q")) if k else stats
+
+
 def settlement_latency(ev: DataFrame) -> DataFrame:
     """Authorization-to-capture latency: count, min, p50, p95, p99, max.
 
     Percentiles are exact and continuous (linear interpolation at
-    p x (n-1)); values are rounded half away from zero to 2 decimals.
+    p x (n-1)), computed without gathering the latencies (see
+    :func:`exact_percentiles`); values are rounded half away from zero to 2
+    decimals.
     """
-    lat = capture_latencies(ev)
-    q = F.percentile(F.col("latency"), F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
-    return _latency_row(lat, q)
+    q = exact_percentiles(capture_latencies(ev), "latency", [0.5, 0.95, 0.99])
+    return q.select(
+        F.col("n").alias("captured_events"),
+        F.round("min", 2).alias("min_seconds"),
+        F.round(F.col("q")[0], 2).alias("p50_seconds"),
+        F.round(F.col("q")[1], 2).alias("p95_seconds"),
+        F.round(F.col("q")[2], 2).alias("p99_seconds"),
+        F.round("max", 2).alias("max_seconds"),
+    )
 
 
 def settlement_latency_approx(ev: DataFrame, accuracy: int = 10_000) -> DataFrame:

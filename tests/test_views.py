@@ -147,3 +147,15 @@ def test_failure_rate_rounds_half_up(spark):
     assert (r.failures, r.total_events, r.failure_rate_pct) == (1, 8, 12.5)
     share = A.failure_share(A.failure_breakdown(events(spark, rows), "2026-03-02", 7)).first()
     assert (share.label, share.share_pct) == ("cards | Insufficient funds", 100.0)
+
+
+@pytest.mark.parametrize("values", [
+    [1, 2, 10, 60], [5.0], [3, 3, 3, 3], list(range(1000)),
+    [(-2.0, 1.5, 30.0, 30.0, 30.0, 60.25)[(i * 7) % 6] for i in range(3001)],
+])
+def test_distributed_exact_percentiles_equal_the_percentile_aggregate(spark, values):
+    df = spark.createDataFrame([(float(x),) for x in values], "latency double")
+    got = A.exact_percentiles(df, "latency", [0.5, 0.95, 0.99], buckets=7).first()
+    want = df.agg(F.percentile("latency", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))).first()[0]
+    assert got.n == len(values)
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got.q, want))
