@@ -1,8 +1,10 @@
 """DuckDB statements of what some queries return, kept beside the queries.
 
 Each ``sql/<query>.sql`` file is written independently of the Spark code,
-against the input tables registered as views under their own names.  Files
-that read ``canonical_events`` get the canonical mapping as a leading CTE.
+against the input tables registered as views under their own names.  Two
+shared statements can be referred to by name and are added as leading CTEs:
+``adapted_feed_rows`` (every feed row with its parsed fields and whether the
+feed mapping accepts it, in ``sql/shared``) and ``canonical_events``.
 """
 
 from __future__ import annotations
@@ -10,11 +12,12 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent / "sql"
+ADAPTED = "adapted_feed_rows"
 CANONICAL = "canonical_events"
 
 
-def _body(text: str) -> str:
-    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+def _body(path: Path) -> str:
+    lines = [ln for ln in path.read_text().splitlines() if not ln.lstrip().startswith("--")]
     return "\n".join(lines).strip()
 
 
@@ -22,16 +25,26 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def statement(name: str) -> str:
-    """The complete DuckDB statement for ``name``."""
-    text = _body((SQL_DIR / f"{name}.sql").read_text())
-    if name == CANONICAL or CANONICAL not in text:
+def _merge(ctes: list[tuple[str, str]], text: str) -> str:
+    if not ctes:
         return text
-    canonical = _body((SQL_DIR / f"{CANONICAL}.sql").read_text())
-    head = f"WITH {CANONICAL} AS (\n{canonical}\n)"
+    head = ",\n".join(f"{n} AS (\n{body}\n)" for n, body in ctes)
     if text[:4].upper() == "WITH":
-        return f"{head},\n{text[4:].lstrip()}"
-    return f"{head}\n{text}"
+        return f"WITH {head},\n{text[4:].lstrip()}"
+    return f"WITH {head}\n{text}"
+
+
+def statement(name: str) -> str:
+    """The complete DuckDB statement for ``name``."""
+    text = _body(SQL_DIR / f"{name}.sql")
+    uses_canonical = name != CANONICAL and CANONICAL in text
+    uses_adapted = uses_canonical or ADAPTED in text
+    ctes = []
+    if uses_adapted:
+        ctes.append((ADAPTED, _body(SQL_DIR / "shared" / f"{ADAPTED}.sql")))
+    if uses_canonical:
+        ctes.append((CANONICAL, _body(SQL_DIR / f"{CANONICAL}.sql")))
+    return _merge(ctes, text)
 
 
 def all_statements() -> dict[str, str]:
