@@ -138,10 +138,15 @@ def contract_message(violations: Column) -> Column:
 ROUTE_FENCE = "_route_fence"
 
 
+def fenced_where(routed: DataFrame, condition: Column) -> DataFrame:
+    """Filter a routed frame on its routing columns, above the routing projection."""
+    return routed.where(condition & (F.col(ROUTE_FENCE) >= 0))
+
+
 def routed_where(routed: DataFrame, valid: bool) -> DataFrame:
     """The valid (or the rejected) rows of a routed frame."""
     ok = F.col("error_stage").isNull() if valid else F.col("error_stage").isNotNull()
-    return routed.where(ok & (F.col(ROUTE_FENCE) >= 0))
+    return fenced_where(routed, ok)
 
 
 def route_rows(adapted_and_checked: DataFrame) -> DataFrame:

@@ -29,9 +29,8 @@ from ..functions.text import strip_ws
 from ..functions.timestamps import date_at_midnight_utc, iso_instant, wall_time_to_utc
 from ..operators import analytics as A
 from ..operators import monitoring as M
-from ..operators.adapters import adapt_bills, adapt_cards, adapt_transfers, unify_feeds
-from ..operators.contracts import check_contract as contract_check
-from ..operators.fx import convert_to_usd as add_usd
+from ..operators.adapters import adapt_bills, adapt_cards, adapt_transfers
+from ..operators.contracts import fenced_where
 from ..operators.contracts import check_legacy_contract as legacy_contract
 from ..operators.migration import upgrade_legacy as upgrade
 from ..session import ensure_session_settings, shared_work_dir
@@ -241,12 +240,10 @@ def adapt_bills_view(spark, data_dir):
 
 def check_contract(spark, data_dir):
     """Contract violations of every row the adapters accept."""
-    spread_feeds = {squad: spread(raw) for squad, raw in feeds(spark, data_dir).items()}
-    adapted = unify_feeds(spread_feeds, INGESTED_AT).where(F.col("adapter_error").isNull())
-    converted = add_usd(adapted, rates(spark, data_dir), INGESTED_AT)
-    checked = contract_check(converted.select(*S.CANONICAL_COLUMNS))
-    return checked.select("source_squad", "source_event_id", "violations",
-                          (F.size("violations") == 0).alias("is_valid"))
+    routed = jobs.validated_rows(feeds(spark, data_dir), rates(spark, data_dir), INGESTED_AT)
+    accepted = fenced_where(routed, F.coalesce(F.col("error_stage"), F.lit("")) != "adapter")
+    return accepted.select("source_squad", "source_event_id", "violations",
+                           (F.size("violations") == 0).alias("is_valid"))
 
 
 # Inverse of the discriminator: the stored event type tells the feed value.

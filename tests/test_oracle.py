@@ -41,3 +41,20 @@ def test_query_matches_oracle(spark, folder, name):
             fn(spark, folder).collect()
         return
     assert_same(fn(spark, folder), folder, name, ordered=name in ORDERED)
+
+
+def test_approximate_distinct_customers_stay_within_bounds(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    exact = {(r.event_date, r.payment_type): r for r in Q.daily_volume(spark, sf).collect()}
+    approx = {(r.event_date, r.payment_type): r for r in Q.daily_volume_approx(spark, sf).collect()}
+    assert exact.keys() == approx.keys()
+    errors = []
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.event_count, a.gross_volume_usd) == (e.event_count, e.gross_volume_usd)
+        err = abs(a.distinct_customers_approx - e.distinct_customers) / e.distinct_customers
+        assert err <= 0.10
+        if e.distinct_customers <= 100:
+            assert err <= 0.05
+        errors.append(err)
+    assert sum(err <= 0.05 for err in errors) >= 0.95 * len(errors)
