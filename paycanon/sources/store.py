@@ -94,6 +94,33 @@ def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*S.QUARANTINE_COLUMNS)
 
 
+def scan_quarantine_run_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows kept as ``root/<run>/<squad>.json`` files of JSON arrays.
+
+    This is the layout of one JSON array of ``{raw, error}`` objects per run
+    and squad; the run label and squad come from each file's path.  Rows
+    come back in the quarantine table's columns, ``raw`` as JSON text.
+    """
+    try:
+        df = (spark.read.option("multiLine", "true")
+              .schema("raw map<string,string>, error string")
+              .json(f"{root.rstrip('/')}/*/*.json"))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], S.QUARANTINE_SCHEMA).select(*S.QUARANTINE_COLUMNS)
+    path = F.col("_metadata.file_path")
+    layout = r"/([^/]+)/([^/]+)\.json$"
+    return df.select(
+        F.regexp_extract(path, layout, 1).alias("run_ts"),
+        F.regexp_extract(path, layout, 2).alias("squad"),
+        F.to_json("raw").alias("raw"),
+        "error",
+        F.lit(None).cast("string").alias("error_stage"),
+        F.lit(None).cast("array<string>").alias("error_codes"),
+    )
+
+
 def write_migrated(events: DataFrame, path: str) -> None:
     """Write upgraded events unpartitioned, without event_date."""
     with _micros_timestamps(events.sparkSession):

@@ -135,3 +135,19 @@ def test_revalidate_store_counts_invalid_json(spark, scratch):
     broken = ev.withColumn("raw_payload", F.lit("{not json"))
     out = jobs.revalidate_store(ev.unionByName(broken).withColumn("event_date", F.to_date("event_timestamp")))
     assert tuple(out.first()) == (1, 1)
+
+
+def test_quarantine_run_files_layout(spark, scratch):
+    root = os.path.join(scratch, "quarantine")
+    os.makedirs(os.path.join(root, "2026-04-27T12-00-00Z"))
+    # Made-up rejected rows in the one-array-per-run-and-squad layout.
+    rows = [{"raw": {"txn_id": "TXN-1", "captured_ts": None}, "error": "1 validation error for PaymentEvent\ncurrency"},
+            {"raw": {"txn_id": "TXN-2", "captured_ts": ""}, "error": "unknown cards status: 'VOIDED'"}]
+    with open(os.path.join(root, "2026-04-27T12-00-00Z", "cards.json"), "w") as fh:
+        json.dump(rows, fh, indent=2)
+    from paycanon.sources.store import scan_quarantine_run_files
+    out = scan_quarantine_run_files(spark, root).orderBy("raw").collect()
+    assert [(r.run_ts, r.squad) for r in out] == [("2026-04-27T12-00-00Z", "cards")] * 2
+    assert [json.loads(r.raw) for r in out] == [{"txn_id": "TXN-1", "captured_ts": None},
+                                                {"txn_id": "TXN-2", "captured_ts": ""}]
+    assert scan_quarantine_run_files(spark, os.path.join(scratch, "none")).count() == 0
