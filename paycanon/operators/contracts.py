@@ -82,7 +82,8 @@ def _conform(df: DataFrame, spec: ContractSpec, ignore: tuple) -> tuple[DataFram
     return (df.withColumns(added) if added else df), table_level
 
 
-def _violations(df: DataFrame, spec: ContractSpec, table_level: list[Column]) -> Column:
+def _violations(df: DataFrame, spec: ContractSpec, table_level: list[Column],
+                built_json: tuple = ()) -> Column:
     dtypes = dict(df.dtypes)
     codes: list[Column] = list(table_level)
     for name, dtype, required in spec.fields:
@@ -101,16 +102,21 @@ def _violations(df: DataFrame, spec: ContractSpec, table_level: list[Column]) ->
             codes.append(F.when(value < 0, F.lit(f"range:{name}")))
         if name == "currency" and spec.check_currency:
             codes.append(F.when(F.char_length(value) != 3, F.lit("length:currency")))
-        if name in S.JSON_COLUMNS:
+        if name in S.JSON_COLUMNS and name not in built_json:
             codes.append(F.when(value.isNotNull() & ~is_json_object(value), F.lit(f"json:{name}")))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*codes))))
 
 
-def check_contract(df: DataFrame, ignore: tuple = ()) -> DataFrame:
-    """Add ``violations`` for the canonical v2 contract; columns in ``ignore``
-    (for example the store's ``event_date``) are neither checked nor extra."""
+def check_contract(df: DataFrame, ignore: tuple = (), built_json: tuple = ()) -> DataFrame:
+    """Add ``violations`` for the canonical v2 contract.
+
+    Columns in ``ignore`` (for example the store's ``event_date``) are
+    neither checked nor extra.  ``built_json`` names bag columns the caller
+    has just produced with ``to_json`` of a struct, which are JSON objects by
+    construction and need not be parsed again.
+    """
     conformed, table_level = _conform(df, V2, ignore)
-    return conformed.withColumn("violations", _violations(conformed, V2, table_level))
+    return conformed.withColumn("violations", _violations(conformed, V2, table_level, built_json))
 
 
 def check_legacy_contract(df: DataFrame, ignore: tuple = ()) -> DataFrame:

@@ -37,7 +37,9 @@ def validated_rows(feeds: Mapping[str, DataFrame], rates: DataFrame, ingested_at
     adapted = unify_feeds(spread_feeds, ingested_at, adapters)
     converted = convert_to_usd(adapted, rates, ingested_at)
     extra = ("adapter_error", "adapter_error_code")
-    checked = check_contract(converted.select(*S.CANONICAL_COLUMNS, *extra), ignore=extra)
+    # The adapters write the bags with to_json of a struct (or a literal "{}").
+    checked = check_contract(converted.select(*S.CANONICAL_COLUMNS, *extra), ignore=extra,
+                             built_json=S.JSON_COLUMNS)
     return route_rows(checked).drop(*extra)
 
 
