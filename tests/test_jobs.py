@@ -15,6 +15,7 @@ from paycanon.sources.feeds import scan_legacy, scan_raw_csv
 from paycanon.sources.store import scan_canonical, scan_migrated, scan_quarantine
 
 T = datetime(2026, 4, 27, 12, 0, tzinfo=timezone.utc)
+# A made-up legacy event for the tests.
 LEGACY_ROW = dict(
     event_id="evt-1", schema_version="v1", source_squad="cards", source_event_id="TXN-1",
     correlation_id="corr-1", idempotency_key="idem-1", payment_type="card", event_type="card_capture",

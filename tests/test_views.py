@@ -14,7 +14,10 @@ BASE = datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
 
 
 def events(spark, rows):
-    """Canonical rows from partial dicts; unspecified columns get plain values."""
+    """Canonical rows from partial dicts; unspecified columns get plain values.
+
+    All rows built here are made up for the tests.
+    """
     defaults = dict(
         event_id="E", schema_version="v2", source_squad="cards", source_event_id="S", correlation_id="C",
         idempotency_key="I", payment_type="card", event_type="card_capture", amount_minor=100,
