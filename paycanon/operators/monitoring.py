@@ -334,3 +334,19 @@ def store_summary(ev: DataFrame, q: DataFrame) -> DataFrame:
         _rate(F.col("events"), F.col("quarantined")).alias("quarantine_rate_pct"),
     )
 
+
+
+def quarantine_reasons(q: DataFrame) -> DataFrame:
+    """Rejected rows per squad, stage and error code.
+
+    Codes come from a closed set (one per contract rule or adapter check),
+    so unlike message-text classes they do not split by the offending value.
+    A row with several contract violations counts once under each code.
+    """
+    return (
+        q.where(F.col("error_codes").isNotNull())
+        .select("squad", "error_stage", F.explode("error_codes").alias("error_code"))
+        .groupBy("squad", "error_stage", "error_code")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+        .orderBy("squad", "error_stage", "error_code")
+    )

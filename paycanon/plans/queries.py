@@ -565,3 +565,8 @@ def stream_open_authorizations(spark, data_dir):
     run_until_caught_up([start_open_authorizations(cards, f"{root}/open_authorizations",
                                                    f"{root}/checkpoints/open_authorizations")])
     return open_authorizations_view(spark, f"{root}/open_authorizations")
+
+
+def quarantine_reasons(spark, data_dir):
+    """This run's rejected rows per squad, stage and error code."""
+    return M.quarantine_reasons(run_quarantine(spark, data_dir))

@@ -162,3 +162,15 @@ def test_distributed_exact_percentiles_equal_the_percentile_aggregate(spark, val
     want = df.agg(F.percentile("latency", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))).first()[0]
     assert got.n == len(values)
     assert all(abs(a - b) < 1e-9 for a, b in zip(got.q, want))
+
+
+def test_quarantine_reasons_count_each_code(spark):
+    # Made-up rejected rows with their codes.
+    q = spark.createDataFrame([
+        ("cards", "contract", ["length:currency", "range:amount_minor"]),
+        ("cards", "contract", ["length:currency"]),
+        ("transfers", "adapter", ["adapter:amount"]),
+    ], "squad string, error_stage string, error_codes array<string>")
+    out = [tuple(r) for r in M.quarantine_reasons(q).collect()]
+    assert out == [("cards", "contract", "length:currency", 2), ("cards", "contract", "range:amount_minor", 1),
+                   ("transfers", "adapter", "adapter:amount", 1)]
