@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paycanon import schemas as S
 from paycanon.operators.adapters import adapt_bills, adapt_cards, adapt_transfers
-from paycanon.operators.contracts import check_contract, route_rows, split_quarantine
+from paycanon.operators.contracts import check_contract, split_quarantine
 from paycanon.operators.fx import convert_to_usd, default_rates
 from paycanon.plans.jobs import validated_rows
 
