@@ -17,6 +17,8 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,8 +97,34 @@ class RunFolders:
     migrated: str
 
 
+_PACKAGE_DIR = Path(__file__).resolve().parents[1]
+
+
+@lru_cache(maxsize=1)
+def _code_fingerprint() -> str:
+    """A digest of this library's code, so a changed mapping never reuses an old store."""
+    digest = hashlib.sha256()
+    for path in sorted(_PACKAGE_DIR.rglob("*")):
+        if path.suffix in (".py", ".sql") and path.is_file():
+            digest.update(path.relative_to(_PACKAGE_DIR).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+def _input_fingerprint(data_dir: str) -> str:
+    """Sizes and change times of local input tables; remote folders are keyed by path only."""
+    parts = []
+    for name in (*FEED_TABLES.values(), "fx_rates", "legacy_events", "quarantine_history"):
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            st = os.stat(path)
+            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
+    return "|".join(parts)
+
+
 def run_folders(spark: SparkSession, data_dir: str, ingested_at=INGESTED_AT) -> RunFolders:
-    ident = hashlib.sha256(f"{os.path.abspath(data_dir)}|{ingested_at}".encode()).hexdigest()[:16]
+    key = f"{os.path.abspath(data_dir)}|{ingested_at}|{_code_fingerprint()}|{_input_fingerprint(data_dir)}"
+    ident = hashlib.sha256(key.encode()).hexdigest()[:16]
     root = f"{shared_work_dir(spark)}/paycanon-runs/{ident}"
     return RunFolders(root, f"{root}/canonical", f"{root}/quarantine", f"{root}/ingest_report",
                       f"{root}/migrated")
