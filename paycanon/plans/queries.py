@@ -3,7 +3,7 @@
 Every function here takes ``(spark, data_dir)``, where ``data_dir`` holds
 the payment tables as Parquet files (``card_feed``, ``transfer_feed``,
 ``bill_feed``, ``legacy_events``, ``quarantine_history``, ``fx_rates``), and
-returns a DataFrame.  The parameters are those of the reference run below:
+returns a DataFrame.  The parameters are fixed to one standard run:
 ingest time 2026-04-01T06:00:00Z, reporting day 2026-04-01.
 
 The analytics read the canonical store as the ingest job wrote it.  The

@@ -36,7 +36,7 @@ def test_query_matches_oracle(spark, folder, name):
     try:
         run_oracle(folder, name)
     except duckdb.Error:
-        # The reference refuses this input (an all-or-nothing job); so must the query.
+        # The DuckDB statement refuses this input (an all-or-nothing job); so must the query.
         with pytest.raises(Exception):
             fn(spark, folder).collect()
         return
