@@ -226,6 +226,70 @@ def exact_percentiles(values: DataFrame, col: str, ps, buckets: int = 100_000) -
                         F.when(n > 0, F.array(*quantiles)).alias("q")) if k else stats
 
 
+def exact_percentiles_by(values: DataFrame, keys: list[str], col: str, ps,
+                         buckets: int = 10_000) -> DataFrame:
+    """:func:`exact_percentiles` per group of ``keys``: ``n``, ``min``, ``max``, ``q``.
+
+    The same steps run inside each group: counts per distinct value, at most
+    ``buckets`` value-range buckets per group with cumulative counts, then
+    ranking only the buckets holding the wanted ranks.  Group statistics are
+    joined back on the keys; a very large group is split by adaptive
+    execution's skew handling rather than sent whole to one task.
+    """
+    ps = [float(p) for p in ps]
+    v = F.col(col)
+    present = values.where(v.isNotNull()).select(*keys, v.alias("x"))
+    stats = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
+                                        F.max("x").alias("hi"))
+    width = F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / F.lit(buckets)).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+    per_value = (present.join(stats, keys).groupBy(*keys, bucket.alias("b"), "x")
+                 .agg(F.count(F.lit(1)).alias("c")))
+    positions = [F.lit(p) * (F.col("n") - F.lit(1)) for p in ps]
+    wanted = F.array(*[F.floor(pos) for pos in positions], *[F.ceil(pos) for pos in positions])
+    in_group = Window.partitionBy(*keys)
+    starts = (per_value.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
+              .withColumn("start", F.coalesce(F.sum("bc").over(
+                  in_group.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .join(stats.select(*keys, "n"), keys)
+              .withColumn("wanted", wanted))
+    holding = starts.where(F.exists("wanted", lambda r: (r >= F.col("start")) & (r < F.col("start") + F.col("bc"))))
+    ranked = per_value.join(holding.select(*keys, "b", "start", "wanted"), [*keys, "b"]).withColumn(
+        "first", F.col("start") + F.coalesce(F.sum("c").over(
+            Window.partitionBy(*keys, "b").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    hits = ranked.select(*keys, "x", F.explode(F.filter(
+        "wanted", lambda r: (r >= F.col("first")) & (r < F.col("first") + F.col("c")))).alias("r"))
+    picks = (hits.groupBy(*keys, "r").agg(F.min("x").alias("x"))
+             .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("r", "x"))).alias("m")))
+    out = stats.join(picks, keys)
+    quantiles = [F.element_at(F.col("m"), F.floor(pos))
+                 + (pos - F.floor(pos)) * (F.element_at(F.col("m"), F.ceil(pos)) - F.element_at(F.col("m"), F.floor(pos)))
+                 for pos in positions]
+    return out.select(*keys, "n", F.col("lo").alias("min"), F.col("hi").alias("max"),
+                      F.array(*quantiles).alias("q"))
+
+
+def settlement_latency_by_day(ev: DataFrame) -> DataFrame:
+    """settlement_latency per UTC day of capture (the completion time), newest day first."""
+    caps = ev.where(
+        (F.col("payment_type") == "card") & (F.col("event_type") == "card_capture")
+        & F.col("initiated_at").isNotNull() & F.col("completed_at").isNotNull()
+    ).select(
+        F.to_date("completed_at").alias("capture_date"),
+        (epoch_seconds(F.col("completed_at")) - epoch_seconds(F.col("initiated_at"))).alias("latency"),
+    )
+    q = exact_percentiles_by(caps, ["capture_date"], "latency", [0.5, 0.95, 0.99])
+    return q.select(
+        "capture_date",
+        F.col("n").alias("captured_events"),
+        F.round("min", 2).alias("min_seconds"),
+        F.round(F.col("q")[0], 2).alias("p50_seconds"),
+        F.round(F.col("q")[1], 2).alias("p95_seconds"),
+        F.round(F.col("q")[2], 2).alias("p99_seconds"),
+        F.round("max", 2).alias("max_seconds"),
+    ).orderBy(F.col("capture_date").desc())
+
+
 def settlement_latency(ev: DataFrame) -> DataFrame:
     """Authorization-to-capture latency: count, min, p50, p95, p99, max.
 

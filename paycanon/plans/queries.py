@@ -598,3 +598,8 @@ def stream_open_authorizations(spark, data_dir):
 def quarantine_reasons(spark, data_dir):
     """This run's rejected rows per squad, stage and error code."""
     return M.quarantine_reasons(run_quarantine(spark, data_dir))
+
+
+def settlement_latency_by_day(spark, data_dir):
+    """Capture latency figures per UTC day of capture, with exact percentiles."""
+    return A.settlement_latency_by_day(events(spark, data_dir))

@@ -13,7 +13,7 @@ from tests.oracle import SQL_DIR, assert_same, run_oracle
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-ORDERED = {"daily_volume", "failure_breakdown", "customer_360", "remittance_corridors",
+ORDERED = {"settlement_latency_by_day", "daily_volume", "failure_breakdown", "customer_360", "remittance_corridors",
            "latest_events", "quarantine_preview", "open_authorizations", "pending_transfers",
            "overdue_bills", "sample_per_source"}
 QUERY_FUNCTIONS = {"adapt_cards": Q.adapt_cards_view, "adapt_transfers": Q.adapt_transfers_view,

@@ -174,3 +174,15 @@ def test_quarantine_reasons_count_each_code(spark):
     out = [tuple(r) for r in M.quarantine_reasons(q).collect()]
     assert out == [("cards", "contract", "length:currency", 2), ("cards", "contract", "range:amount_minor", 1),
                    ("transfers", "adapter", "adapter:amount", 1)]
+
+
+def test_grouped_exact_percentiles_equal_the_percentile_aggregate(spark):
+    rows = [(g, float((i * 37 + g * 11) % (5 + g * 3))) for g in range(4) for i in range(50 + 40 * g)] + [(7, 2.5)]
+    df = spark.createDataFrame(rows, "g int, latency double")
+    got = {r.g: (r.n, r.q) for r in A.exact_percentiles_by(df, ["g"], "latency", [0.5, 0.95, 0.99], buckets=4).collect()}
+    want = {r.g: (r.n, r.q) for r in df.groupBy("g").agg(
+        F.count("latency").alias("n"),
+        F.percentile("latency", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("q")).collect()}
+    assert got.keys() == want.keys()
+    for g, (n, q) in want.items():
+        assert got[g][0] == n and all(abs(a - b) < 1e-9 for a, b in zip(got[g][1], q))
