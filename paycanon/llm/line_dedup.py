@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,8 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
     shorter's ``max_edits + 1`` segments unchanged and nearly in place.  So lines meet where
     a substring equals a segment of a line of fitting length.  They are first compared with
     the earliest line they meet; only those that this leaves undecided are compared with the
-    others.  Equal lines are told by their digests and count as one throughout.
+    others.  Equal lines are told by their digests and count as one throughout.  The edit
+    distance is computed only in the band that ``max_edits`` leaves open.
     """
     if min_chars < 3 * (max_edits + 1):
         raise ValueError("lines must be long enough to be cut into max_edits + 1 segments")
@@ -76,84 +75,16 @@ def _similar_to_earlier(lines: DataFrame, max_edits: int) -> DataFrame:
         .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("segment"), "shared-segments",
     )
     members = write_shared(
-        lines.select("place", "key", F.char_length("line").alias("chars"), segments)
+        lines.select("place", "key", "line", segments)
         .join(with_small_side(shared, shared.count()), "segment", "left_semi")
-        .groupBy("segment", "key", "chars").agg(F.min("place").alias("place")), "meeting-lines",
+        .groupBy("segment", "key").agg(F.min("place").alias("place"), F.first("line").alias("line")), "meeting-lines",
     )
-    first = members.groupBy("segment").agg(F.min(F.struct("place", "key", "chars")).alias("x"))
-    pairs = members.alias("y").join(first, "segment").where("x.place < y.place").select(
-        F.col("x.key").alias("a"), F.col("y.key").alias("b"), (F.abs(F.col("x.chars") - F.col("y.chars")) <= max_edits).alias("fits"))
-    tested = _compare(lines, pairs.where("fits").select("a", "b").distinct(), max_edits)
-    decided = tested.where("close").select(F.col("b").alias("key")).distinct()
+    first = members.groupBy("segment").agg(F.min(F.struct("place", "line")).alias("x"))
+    close = F.levenshtein("x.line", "y.line", max_edits) >= 0  # -1 beyond the threshold
+    earlier = F.col("x.place") < F.col("y.place")
+    decided = write_shared(
+        members.alias("y").join(first, "segment").where(earlier & close).select("key").distinct(), "lines-near-first")
     x, y = members.alias("x"), members.join(decided, "key", "left_anti").alias("y")
-    others = x.join(
-        y, (F.col("x.segment") == F.col("y.segment")) & (F.col("x.place") < F.col("y.place"))
-        & (F.abs(F.col("x.chars") - F.col("y.chars")) <= max_edits),
-    ).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-    more = _compare(lines, others, max_edits).where("close").select(F.col("b").alias("key"))
-    return decided.unionByName(more).distinct()
-
-
-def _compare(lines: DataFrame, pairs: DataFrame, max_edits: int) -> DataFrame:
-    """``pairs`` of line keys with ``close``: whether the lines are within ``max_edits`` edits."""
-    pairs = write_shared(pairs, "line-pairs")
-    keys = write_shared(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-keys")
-    texts = write_shared(
-        lines.select("key", "line").join(with_small_side(keys, keys.count()), "key", "left_semi")
-        .groupBy("key").agg(F.first("line").alias("line")), "compared-lines",
-    )
-    x = texts.select(F.col("key").alias("a"), F.split("line", "").alias("x"))
-    y = texts.select(F.col("key").alias("b"), F.split("line", "").alias("y"))
-    # A column, not a filter: a filter would be moved below the splits and repeat them at each step.
-    return write_shared(pairs.join(x, "a").join(y, "b").select("a", "b", within_edits("x", "y", max_edits).alias("close")), "line-comparison")
-
-
-def within_edits(x: str, y: str, max_edits: int) -> Column:
-    """Whether two columns of character arrays are at most ``max_edits`` (up to 30) edits apart.
-
-    Goes through the edit matrix column by column, keeping only the band of rows within
-    ``max_edits`` of the diagonal.  The band's differences are bits of two integers: bit
-    ``r`` of column ``j`` stands for row ``j - max_edits + r``, so each step slides the band
-    down by one.  ``edits`` follows the band's lowest row until that is the last row of
-    the matrix, and then the last row.
-    """
-    k, band = max_edits, (1 << (2 * max_edits + 1)) - 1
-    a, b, rows = F.col(x), F.col(y), F.size(x)
-    inverse = lambda bits: F.lit(band).cast("long").bitwiseXOR(bits)
-    bit = lambda bits, at: F.call_function("shiftright", bits, at).bitwiseAND(F.lit(1)).cast("int")
-
-    def column(state: Column, j: Column) -> Column:
-        char = F.get(b, j - 1)
-        equal = F.lit(0).cast("long")
-        for r in range(2 * k + 1):
-            row = j + (r - k)
-            same = (row >= 1) & (row <= rows) & (F.get(a, row - 1) == char)
-            equal = equal + F.when(same, F.lit(1 << r).cast("long")).otherwise(F.lit(0).cast("long"))
-        return _let(equal, lambda eq: _let(_unchanged(state, eq), lambda free: _next(state, j, free)))
-
-    def _unchanged(state: Column, equal: Column) -> Column:
-        """Bits of the cells that cost no more than their upper left neighbour."""
-        up = state["up"]
-        carried = (equal.bitwiseAND(up) + up).bitwiseXOR(up)
-        return carried.bitwiseOR(equal).bitwiseOR(state["down"]).bitwiseAND(F.lit(band).cast("long"))
-
-    def _next(state: Column, j: Column, free: Column) -> Column:
-        right_up = state["down"].bitwiseOR(inverse(free.bitwiseOR(state["up"])))
-        right_down = free.bitwiseAND(state["up"])
-        slid = F.shiftright(free, 1)
-        last = rows - j + k
-        change = F.when(last >= 2 * k, 1 - bit(free, F.lit(2 * k))).otherwise(bit(right_up, last) - bit(right_down, last))
-        return F.struct(
-            right_down.bitwiseOR(inverse(slid.bitwiseOR(right_up))).alias("up"),
-            slid.bitwiseAND(right_up).alias("down"), (state["edits"] + change).alias("edits"))
-
-    start = F.struct(F.lit(band - (1 << k) + 1).cast("long").alias("up"), F.lit(0).cast("long").alias("down"),
-                     F.least(rows, F.lit(k)).alias("edits"))
-    steps = F.when(F.size(y) > 0, F.sequence(F.lit(1), F.size(y))).otherwise(F.array().cast("array<int>"))
-    near = F.abs(rows - F.size(y)) <= k
-    return near & F.aggregate(F.when(near, steps), start, column, lambda s: s["edits"] <= k)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    # The comparison is part of the join, so pairs that merely meet are never rows.
+    others = x.join(y, (F.col("x.segment") == F.col("y.segment")) & earlier & close).select("y.key").distinct()
+    return decided.unionByName(others)
