@@ -16,13 +16,16 @@ def json_object(fields: dict[str, Column]) -> Column:
 
 
 def is_json_object(col: Column) -> Column:
-    """True when the text parses as one JSON object.
+    """True when the whole text is one JSON object.
 
-    json_object_keys() gives null for invalid text and for arrays and
-    scalars; the end test rejects trailing text after the object.
+    The parser ignores what follows the first value.  So the text is also parsed
+    inside an array and inside an object: text that closes the one early leaves
+    the other broken.
     """
-    trimmed = F.btrim(col, F.lit(" \t\n\r"))
-    return F.json_object_keys(col).isNotNull() & trimmed.endswith("}")
+    strict = {"allowSingleQuotes": "false"}
+    in_array = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"x":'), col, F.lit("}")), "struct<x:map<string,string>>", strict)
+    return F.coalesce((F.size(in_array) == 1) & F.get(in_array, F.lit(0)).isNotNull() & in_object["x"].isNotNull(), F.lit(False))
 
 
 def empty_bag_to_object(col: Column) -> Column:

@@ -18,15 +18,15 @@ from ..schemas import TRANSFER_ZONE
 # nothing (meaning UTC).  Compact forms such as 20260427T115900Z are refused.
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Wall-clock time with one- or two-digit fields, as transfers export it.
-WALL_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+WALL_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 # A calendar date.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def iso_instant(col: Column) -> Column:

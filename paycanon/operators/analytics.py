@@ -537,3 +537,23 @@ def duplicate_events(ev: DataFrame) -> DataFrame:
         "idempotency_key", "source_squad", "copies",
         (F.col("copies") - F.col("_distinct")).alias("identical_copies"),
     )
+
+
+def customer_first_seen(ev: DataFrame) -> DataFrame:
+    """First and latest event of each customer in each product, and the order of adoption.
+
+    Of several events at the same time the smallest ``event_id`` is named.
+    Products taken up at the same time share their place in the order.
+    """
+    micros = F.unix_micros("event_timestamp")
+    seen = ev.groupBy("customer_id", "payment_type").agg(
+        F.min(F.struct(micros.alias("at"), "event_id")).alias("first"),
+        F.min(F.struct((-micros).alias("at"), "event_id")).alias("last"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    order = Window.partitionBy("customer_id").orderBy("first.at")  # one row per product
+    return seen.select(
+        "customer_id", "payment_type",
+        F.timestamp_micros("first.at").alias("first_at"), F.col("first.event_id").alias("first_event_id"),
+        F.timestamp_micros(-F.col("last.at")).alias("last_at"), F.col("last.event_id").alias("last_event_id"),
+        "events", F.rank().over(order).cast("bigint").alias("adoption_order"))

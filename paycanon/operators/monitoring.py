@@ -52,6 +52,27 @@ def filter_events(ev: DataFrame, q: DataFrame | None, start, end, squads, status
     return events, quarantine
 
 
+def filter_quarantine(q: DataFrame, squads, run: str | None = None) -> DataFrame:
+    """Quarantined rows of the given squads, and of one run if ``run`` is its label.
+
+    Reruns store their rejects again, so a rate over all runs overstates.
+    """
+    chosen = q.where(_in("squad", squads))
+    return chosen if run is None else chosen.where(F.col("run_ts") == run)
+
+
+def selection_health(ev: DataFrame, q: DataFrame, as_of) -> DataFrame:
+    """One row of health figures over selected events and rejects only.
+
+    An authorization is open if no capture of it is selected, even where one
+    is stored.
+    """
+    health = health_status(ev, q, as_of)
+    totals = attach_totals(_counts(ev, q), _open_auths(ev).agg(F.count(F.lit(1)).alias("open_authorizations")))
+    return attach_totals(totals, health).select(
+        "events", "quarantined", "quarantine_rate_pct", "overdue_bills", "open_authorizations", "status", "issues")
+
+
 def filter_domains(ev: DataFrame) -> DataFrame:
     """Date bounds and the sorted distinct squads and statuses present.
 
@@ -255,6 +276,13 @@ def _top_with_total(rows: DataFrame, order: list, columns: list, total_name: str
     return attach_totals(top, total).orderBy(*order)
 
 
+def _open_auths(ev: DataFrame) -> DataFrame:
+    cards = ev.where(F.col("payment_type") == "card")  # a partition of the store
+    auths = cards.where((F.col("event_type") == "card_auth") & (F.col("status") == "authorized"))
+    captures = cards.where(F.col("event_type") == "card_capture").select("correlation_id").distinct()
+    return auths.join(captures, "correlation_id", "left_anti")
+
+
 def open_authorizations(ev: DataFrame, limit: int = 20) -> DataFrame:
     """Authorized card auths with no capture of the same correlation id.
 
@@ -262,9 +290,7 @@ def open_authorizations(ev: DataFrame, limit: int = 20) -> DataFrame:
     distinct before the anti-join, so a busy payment is combined per task.
     Returns the newest ``limit`` open auths and the count of all of them.
     """
-    auths = ev.where((F.col("event_type") == "card_auth") & (F.col("status") == "authorized"))
-    captures = ev.where(F.col("event_type") == "card_capture").select("correlation_id").distinct()
-    open_auths = auths.join(captures, "correlation_id", "left_anti")
+    open_auths = _open_auths(ev)
     order = [F.col("initiated_at").desc(), F.col("correlation_id"), F.col("customer_id"),
              F.col("amount_minor")]
     cols = ["initiated_at", "customer_id", "counterparty_name", "amount_minor", "currency",

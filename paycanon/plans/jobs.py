@@ -61,7 +61,7 @@ def ingest(feeds: Mapping[str, DataFrame], rates: DataFrame, store_root: str,
     try:
         events, rejects = split_quarantine(routed, run_label(ingested_at))
         write_canonical(events, store_root)
-        write_quarantine(rejects, quarantine_root)
+        write_quarantine(rejects, quarantine_root, run_label(ingested_at))
         counts = (
             routed.groupBy(F.col("source_squad").alias("squad"))
             .agg(

@@ -8,19 +8,17 @@ ingest time 2026-04-01T06:00:00Z, reporting day 2026-04-01.
 
 The analytics read the canonical store as the ingest job wrote it.  The
 store and this run's quarantine live in the session's shared work folder
-(``spark.checkpoint.dir``), one folder per input folder and ingest time;
-the first query that needs them runs the ingest job, later ones reuse it.
+(``spark.checkpoint.dir``), one folder per run.  The first query of an
+application that needs them runs the ingest job and later ones read what it
+wrote; ``ingest_feeds`` always runs it anew, for example after the feeds
+changed.  No run is ever taken over from another application.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
+import uuid
 from dataclasses import dataclass
-from functools import lru_cache
-from pathlib import Path
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +43,7 @@ from ..streaming.ingest import (
     routed_stream,
     run_until_caught_up,
     start_stream_ingest,
+    table_files,
     valid_event_stream,
 )
 from ..streaming.views import (
@@ -93,62 +92,36 @@ class RunFolders:
     root: str
     store: str
     quarantine: str
-    report: str
     migrated: str
 
 
-_PACKAGE_DIR = Path(__file__).resolve().parents[1]
+#: The latest finished ingest run of each application, input folder and ingest time.
+_PUBLISHED: dict[tuple[str, str, str], RunFolders] = {}
 
 
-@lru_cache(maxsize=1)
-def _code_fingerprint() -> str:
-    """A digest of this library's code, so a changed mapping never reuses an old store."""
-    digest = hashlib.sha256()
-    for path in sorted(_PACKAGE_DIR.rglob("*")):
-        if path.suffix in (".py", ".sql") and path.is_file():
-            digest.update(path.relative_to(_PACKAGE_DIR).as_posix().encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-def _input_fingerprint(data_dir: str) -> str:
-    """Sizes and change times of local input tables; remote folders are keyed by path only."""
-    parts = []
-    for name in (*FEED_TABLES.values(), "fx_rates", "legacy_events", "quarantine_history"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-    return "|".join(parts)
-
-
-def run_folders(spark: SparkSession, data_dir: str, ingested_at=INGESTED_AT) -> RunFolders:
-    key = f"{os.path.abspath(data_dir)}|{ingested_at}|{_code_fingerprint()}|{_input_fingerprint(data_dir)}"
-    ident = hashlib.sha256(key.encode()).hexdigest()[:16]
-    root = f"{shared_work_dir(spark)}/paycanon-runs/{ident}"
-    return RunFolders(root, f"{root}/canonical", f"{root}/quarantine", f"{root}/ingest_report",
-                      f"{root}/migrated")
+def new_run_folders(spark: SparkSession) -> RunFolders:
+    """Folders that no other run uses."""
+    root = f"{shared_work_dir(spark)}/paycanon-runs/{uuid.uuid4().hex}"
+    return RunFolders(root, f"{root}/canonical", f"{root}/quarantine", f"{root}/migrated")
 
 
 def run_ingest(spark: SparkSession, data_dir: str, ingested_at=INGESTED_AT) -> DataFrame:
-    """Run the ingest job into the run folders and record its report last."""
+    """Run the ingest job into new folders; later queries read them once it has finished."""
     ensure_session_settings(spark)
-    folders = run_folders(spark, data_dir, ingested_at)
+    folders = new_run_folders(spark)
     report = jobs.ingest(feeds(spark, data_dir), rates(spark, data_dir), folders.store,
                          folders.quarantine, ingested_at)
-    report.coalesce(1).write.mode("overwrite").parquet(folders.report)
+    _PUBLISHED[spark.sparkContext.applicationId, data_dir, str(ingested_at)] = folders
     return report
 
 
 def ingested(spark: SparkSession, data_dir: str, ingested_at=INGESTED_AT) -> RunFolders:
-    """The run folders, running the ingest job first if it has not completed."""
+    """The latest run of this application over ``data_dir``, made now if there is none."""
     ensure_session_settings(spark)
-    folders = run_folders(spark, data_dir, ingested_at)
-    try:
-        spark.read.parquet(folders.report).schema
-    except AnalysisException:
+    key = spark.sparkContext.applicationId, data_dir, str(ingested_at)
+    if key not in _PUBLISHED:
         run_ingest(spark, data_dir, ingested_at)
-    return folders
+    return _PUBLISHED[key]
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +335,7 @@ def upgrade_legacy(spark, data_dir):
 def migrate_legacy_store(spark, data_dir):
     """Migrate the whole legacy store, all or nothing; one row with the count."""
     ensure_session_settings(spark)
-    folders = run_folders(spark, data_dir)
+    folders = new_run_folders(spark)
     n = jobs.migrate_store(legacy(spark, data_dir), folders.migrated, INGESTED_AT)
     return spark.createDataFrame([(n,)], "migrated_rows bigint")
 
@@ -532,7 +505,7 @@ def _feed_streams(spark, data_dir, squads=None):
     base = data_dir.rstrip("/")
     wanted = squads or list(FEED_TABLES)
     return {
-        squad: read_feed_stream(spark, FeedFiles(base, f"{FEED_TABLES[squad]}.parquet"),
+        squad: read_feed_stream(spark, table_files(spark, f"{base}/{FEED_TABLES[squad]}.parquet"),
                                 S.FEED_COLUMNS[squad], max_files_per_trigger=1)
         for squad in wanted
     }
@@ -543,9 +516,9 @@ def _cores(spark) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _stream_root(spark, data_dir) -> str:
+def _stream_root(spark) -> str:
     ensure_session_settings(spark)
-    return f"{run_folders(spark, data_dir).root}/stream"
+    return f"{new_run_folders(spark).root}/stream"
 
 
 def stream_ingest_feeds(spark, data_dir):
@@ -554,7 +527,7 @@ def stream_ingest_feeds(spark, data_dir):
     Input rows are counted from the feed files, stored and quarantined rows
     from what the two streaming sinks committed.
     """
-    root = _stream_root(spark, data_dir)
+    root = _stream_root(spark)
     folders = StreamFolders(f"{root}/canonical", f"{root}/quarantine", f"{root}/checkpoints")
     run_until_caught_up(start_stream_ingest(_feed_streams(spark, data_dir), rates(spark, data_dir),
                                             folders, INGESTED_AT, spread_partitions=_cores(spark)))
@@ -576,7 +549,7 @@ def stream_ingest_feeds(spark, data_dir):
 
 def stream_daily_volume(spark, data_dir):
     """Daily settled volume per payment type, maintained by a streaming aggregation."""
-    root = _stream_root(spark, data_dir)
+    root = _stream_root(spark)
     events = valid_event_stream(routed_stream(_feed_streams(spark, data_dir), rates(spark, data_dir),
                                               INGESTED_AT, spread_partitions=_cores(spark)))
     run_until_caught_up([start_daily_volume(events, f"{root}/daily_volume",
@@ -586,7 +559,7 @@ def stream_daily_volume(spark, data_dir):
 
 def stream_open_authorizations(spark, data_dir):
     """Authorizations with no capture so far, maintained from the card stream."""
-    root = _stream_root(spark, data_dir)
+    root = _stream_root(spark)
     cards = valid_event_stream(routed_stream(_feed_streams(spark, data_dir, ["cards"]),
                                              rates(spark, data_dir), INGESTED_AT,
                                              spread_partitions=_cores(spark)))
@@ -603,3 +576,17 @@ def quarantine_reasons(spark, data_dir):
 def settlement_latency_by_day(spark, data_dir):
     """Capture latency figures per UTC day of capture, with exact percentiles."""
     return A.settlement_latency_by_day(events(spark, data_dir))
+
+
+def monitor_selection(spark, data_dir):
+    """Health and open authorizations of the events and rejects a monitoring user selected."""
+    squads = ("cards", "bill_payments")
+    selected, _ = M.filter_events(events(spark, data_dir), None, FILTER_START, FILTER_END, squads,
+                                  ("authorized", "settled", "pending"))
+    rejects = M.filter_quarantine(all_quarantine(spark, data_dir), squads, jobs.run_label(INGESTED_AT))
+    return M.selection_health(selected, rejects, AS_OF)
+
+
+def customer_first_seen(spark, data_dir):
+    """First and latest event of each customer in each product."""
+    return A.customer_first_seen(events(spark, data_dir))

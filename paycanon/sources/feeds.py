@@ -7,6 +7,9 @@ export still maps correctly.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,21 +37,41 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV export as text columns; blank fields are null.
+def scan_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Headered CSV exports, one file or a folder of them, as text columns; blank fields are null.
 
-    No type inference, doubled quotes inside quoted fields, and fields with
-    line breaks are read as one value.
+    Every file is bound by its own header, so files may differ in column order
+    and one may lack a column, which is then null.  No type inference; doubled
+    quotes inside quoted fields.  With ``multi_line`` a quoted field may hold line
+    breaks, but each file is read by one task; exports without such fields are
+    read in parallel if it is off.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return as_text_columns(df)
+    files = spark.read.text(path).inputFiles()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        header = _header(spark, file)
+        if header:
+            by_header.setdefault(header, []).append(file)
+    if not by_header:
+        raise ValueError(f"no CSV file with a header under {path}")
+    parts = [
+        spark.read.schema(S.text_schema(header)).option("header", "true").option("escape", '"')
+        .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE").csv(same)
+        for header, same in by_header.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in a file's first line; none for an empty file."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
 
 
 def scan_feed_table(spark: SparkSession, path: str) -> DataFrame:

@@ -70,17 +70,17 @@ def scan_canonical(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*S.CANONICAL_COLUMNS, "event_date")
 
 
-def write_quarantine(rejects: DataFrame, root: str) -> None:
-    """Write a run's rejects under ``root/run_ts=.../squad=...``.
+def write_quarantine(rejects: DataFrame, root: str, label: str) -> None:
+    """Write the rejects of the run ``label`` under ``root/run_ts=<label>/squad=...``.
 
-    Only the partitions present in ``rejects`` are replaced, so earlier runs
-    stay and a rerun with the same label replaces its own rows.
+    The run's folder is replaced as a whole, so a rerun with the same label
+    leaves no reject of a row that has been mended since.  Other runs stay.
     """
-    out = rejects.select(*[c for c in S.QUARANTINE_COLUMNS]).hint("rebalance", "run_ts", "squad")
+    out = rejects.select(*[c for c in S.QUARANTINE_COLUMNS if c != "run_ts"]).hint("rebalance", "squad")
     (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_ts", "squad")
-        .json(root))
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("squad")
+        .json(f"{root.rstrip('/')}/run_ts={label}"))
 
 
 def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:

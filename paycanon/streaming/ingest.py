@@ -32,6 +32,10 @@ from ..plans.jobs import run_label
 from ..sources.store import with_event_date
 
 
+#: Tasks that may write one day and payment type of a micro-batch.
+WRITERS_PER_DAY = 4
+
+
 @dataclass(frozen=True)
 class FeedFiles:
     """Where a feed's files arrive: a folder and a file-name pattern."""
@@ -40,6 +44,19 @@ class FeedFiles:
     file_format: str = "parquet"
 
 
+def table_files(spark: SparkSession, path: str) -> FeedFiles:
+    """The files of a Parquet table that is either a folder of part files or one file.
+
+    Spark streams folders only, so a single file is taken from its folder by name.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.getFileStatus(hadoop_path).isDirectory():
+        return FeedFiles(path)
+    folder, name = path.rsplit("/", 1)
+    return FeedFiles(folder, name)
+
+
 def read_feed_stream(spark: SparkSession, files: FeedFiles, columns,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed as an unbounded stream of text rows with a declared schema."""
@@ -47,7 +64,9 @@ def read_feed_stream(spark: SparkSession, files: FeedFiles, columns,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if files.file_format == "csv":
-        reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+        # With enforceSchema off, a file whose header has another order is refused, not misread.
+        reader = (reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+                  .option("enforceSchema", "false"))
     return reader.format(files.file_format).load(files.folder)
 
 
@@ -93,8 +112,9 @@ def start_stream_ingest(feeds: Mapping[str, DataFrame], rates: DataFrame, folder
     """
     routed = routed_stream(feeds, rates, ingested_at, spread_partitions=spread_partitions)
     # Grouping a batch by the partition columns makes each task write few
-    # partition folders, so a batch adds about one file per day and type.
-    events = with_event_date(valid_event_stream(routed)).repartition(*S.STORE_PARTITION_COLUMNS)
+    # partition folders; the salt spreads a very large day over a few tasks.
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(WRITERS_PER_DAY))
+    events = with_event_date(valid_event_stream(routed)).repartition(*S.STORE_PARTITION_COLUMNS, salt)
     rejects = routed_where(routed, False).select(
         F.lit(run_label(ingested_at)).alias("run_ts"),
         F.col("source_squad").alias("squad"),

@@ -15,16 +15,16 @@ from paycanon.plans.jobs import validated_rows
 T = datetime(2026, 4, 27, 12, 0, tzinfo=timezone.utc)
 UTC = timezone.utc
 
-# Example feed rows below are made up for the tests.
-CARD = dict(txn_id="TXN-abc", card_last4="1234", merchant_name="Carrefour", mcc="5411",
+# Feed rows made up for the tests.
+CARD = dict(txn_id="TXN-abc", card_last4="0087", merchant_name="Blue Lamp Books", mcc="5942",
             auth_amount_usd="100.00", auth_ts="2026-04-27T11:59:00Z", captured_ts="2026-04-27T11:59:30Z",
             status="APPROVED", decline_code="", customer_ref="CUST-00001", currency_code="AED")
-TRANSFER = dict(transfer_uuid="TR-2026-04-27-0001", from_account="AE07-***-1111", to_account="AE07-***-2222",
+TRANSFER = dict(transfer_uuid="TR-2026-04-27-0001", from_account="AE31-***-7040", to_account="AE52-***-0613",
                 amount="AED 1,250.00", initiated_at="2026-04-27 12:00:00", settled_at="2026-04-27 12:05:00",
-                transfer_type="P2P", state="COMPLETED", customer_id="CUST-00001", memo="Rent")
-BILL = dict(id="9001", biller_code="DEWA-001", biller_name="DEWA", biller_category="UTILITIES",
+                transfer_type="P2P", state="COMPLETED", customer_id="CUST-00001", memo="Piano lessons")
+BILL = dict(id="9001", biller_code="H2O-7", biller_name="Harbour Water", biller_category="UTILITIES",
             amount="250.00", currency="AED", scheduled_for="2026-04-25", executed_at="2026-04-25T08:00:00Z",
-            status="paid", customer_id="CUST-00003", account_at_biller_last4="1234", funding_source="wallet")
+            status="paid", customer_id="CUST-00003", account_at_biller_last4="5520", funding_source="wallet")
 
 
 def feed(spark, rows, columns):
@@ -52,10 +52,10 @@ def test_card_capture(spark):
     assert r.adapter_error is None
     assert (r.correlation_id, r.idempotency_key, r.event_id) == (
         "016ae0c8efac059d", "f2d707f819d1c5d7", "4H97FETQNRR9APYX3HZRSW69AK")
-    assert json.loads(r.counterparty_metadata) == {"mcc": "5411"}
-    assert json.loads(r.payment_method_details) == {"card_last4": "1234"}
+    assert json.loads(r.counterparty_metadata) == {"mcc": "5942"}
+    assert json.loads(r.payment_method_details) == {"card_last4": "0087"}
     assert json.loads(r.raw_payload) == CARD
-    assert r.counterparty_id == "carrefour"
+    assert r.counterparty_id == "blue_lamp_books"
 
 
 def test_card_decline_reason_and_status_case(spark):
@@ -104,8 +104,8 @@ def test_transfer(spark):
     assert as_utc(r.initiated_at) == utc(2026, 4, 27, 8, 0)
     assert (r.correlation_id, r.idempotency_key, r.event_id) == (
         "fdb22d9e400da58f", "15f1e0906c8db644", "1G6TSPH9RACJEZYNF59DAAVNPK")
-    assert json.loads(r.payment_method_details) == {"transfer_type": "P2P", "from_account": "AE07-***-1111",
-                                                    "memo": "Rent"}
+    assert json.loads(r.payment_method_details) == {"transfer_type": "P2P", "from_account": "AE31-***-7040",
+                                                    "memo": "Piano lessons"}
 
 
 def test_transfer_errors_and_dubai_shift(spark):

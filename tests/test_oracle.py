@@ -6,6 +6,7 @@ import time
 import pytest
 
 from paycanon.plans import queries as Q
+from paycanon.plans.jobs import MigrationRefused
 import duckdb
 
 from tests.oracle import SQL_DIR, assert_same, run_oracle
@@ -37,7 +38,7 @@ def test_query_matches_oracle(spark, folder, name):
         run_oracle(folder, name)
     except duckdb.Error:
         # The DuckDB statement refuses this input (an all-or-nothing job); so must the query.
-        with pytest.raises(Exception):
+        with pytest.raises(MigrationRefused):
             fn(spark, folder).collect()
         return
     assert_same(fn(spark, folder), folder, name, ordered=name in ORDERED)
