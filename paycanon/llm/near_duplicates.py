@@ -41,8 +41,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     over links) and ``kept`` (whether the row is its component's smallest).
 
     Documents with equal sets are folded into one first.  The others meet in buckets of
-    equal MinHash bands.  In each bucket everyone is compared with the smallest member
-    only; then just the buckets that still hold several components are compared member
+    equal MinHash bands.  In each bucket everyone is compared with its most central
+    member only; then just the buckets that still hold several components are compared member
     by member, across components.  No link is lost by that, and a large group of copies
     costs a few comparisons per member.  Candidates are first judged by the packed low
     bits of their minima, then confirmed on their full sets.
@@ -57,7 +57,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
         .select("doc_id", "n_shingles", "bands", "sketch"), "leaders",
     )
 
-    buckets = leaders.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = _shared_buckets(leaders)
     tested = _confirm(texts, _worth_testing(_star_pairs(buckets), leaders, threshold), threshold, width)
     links = tested.where("linked").select("a", "b")
     groups = connected_components(links)
@@ -150,10 +150,27 @@ def _as_lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(rows).view(np.int64).ravel())
 
 
+def _shared_buckets(leaders: DataFrame) -> DataFrame:
+    """Who is in which bucket, for buckets of at least two, with the number of members."""
+    members = leaders.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return write_shared(members.join(sizes, "bucket"), "shared-buckets")
+
+
 def _star_pairs(buckets: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's smallest member."""
-    least = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    return buckets.join(least, "bucket").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
+    """Each member of a bucket with its centre: the member that meets most others over all its buckets.
+
+    Copies of one document resemble it more than each other, so the original is
+    the centre of its buckets and links them, whatever its ``doc_id``.
+    """
+    company = buckets.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    centres = (
+        buckets.join(company, "doc_id")
+        .groupBy("bucket").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id"))).alias("centre"))
+        .select("bucket", (-F.col("centre.id")).alias("centre"))
+    )
+    return buckets.join(centres, "bucket").where("doc_id <> centre").select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
 def _similar_enough(a: str, b: str, threshold: float) -> Column:
