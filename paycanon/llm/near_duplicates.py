@@ -41,8 +41,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     over links) and ``kept`` (whether the row is its component's smallest).
 
     Documents with equal sets are folded into one first.  The others meet in buckets of
-    equal MinHash bands.  In each bucket everyone is compared with its most central
-    member only; then just the buckets that still hold several components are compared member
+    equal MinHash bands.  Everyone is first compared with the most central document it
+    meets; then just the buckets that still hold several components are compared member
     by member, across components.  No link is lost by that, and a large group of copies
     costs a few comparisons per member.  Candidates are first judged by the packed low
     bits of their minima, then confirmed on their full sets.
@@ -158,19 +158,19 @@ def _shared_buckets(leaders: DataFrame) -> DataFrame:
 
 
 def _star_pairs(buckets: DataFrame) -> DataFrame:
-    """Each member of a bucket with its centre: the member that meets most others over all its buckets.
+    """Each document with one partner: of all it meets, the one that itself meets most over its buckets.
 
     Copies of one document resemble it more than each other, so the original is
-    the centre of its buckets and links them, whatever its ``doc_id``.
+    the partner of most of them and links them, whatever its ``doc_id``.
     """
     company = buckets.groupBy("doc_id").agg(F.sum("n").alias("company"))
-    centres = (
-        buckets.join(company, "doc_id")
-        .groupBy("bucket").agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id"))).alias("centre"))
-        .select("bucket", (-F.col("centre.id")).alias("centre"))
+    best = F.max(F.struct("company", (-F.col("doc_id")).alias("id")))
+    centres = buckets.join(company, "doc_id").groupBy("bucket").agg(best.alias("centre"))
+    partners = (
+        buckets.join(centres, "bucket").where("doc_id <> -centre.id")
+        .groupBy("doc_id").agg((-F.max("centre")["id"]).alias("partner"))
     )
-    return buckets.join(centres, "bucket").where("doc_id <> centre").select(
-        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    return partners.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct()
 
 
 def _similar_enough(a: str, b: str, threshold: float) -> Column:
