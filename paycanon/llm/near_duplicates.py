@@ -16,12 +16,13 @@ from paycanon.llm.word_arrays import mix, shingle_sets
 #: A band of 4 equal minima out of 32 bands: at a similarity of 0.75 a pair shares
 #: no band, and so is missed, with a chance of 5 in a million.
 BANDS, BAND_ROWS = 32, 4
-HASHES = BANDS * BAND_ROWS
+#: Minima per text; the bands use the first ones, the sketch uses all.
+HASHES = 256
 #: Low bits kept of each minimum.
 SKETCH_BITS = 4
 #: Pairs are confirmed on full sets if their estimate is at most this far below the
-#: threshold: over five standard errors of an estimate from 128 minima.
-ESTIMATE_SLACK = 0.2
+#: threshold: over four standard errors of an estimate from 256 minima.
+ESTIMATE_SLACK = 0.12
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -132,7 +133,7 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _band_keys(minima: np.ndarray) -> np.ndarray:
-    rows = minima.astype(np.uint64).reshape(len(minima), BANDS, BAND_ROWS)
+    rows = minima[:, :BANDS * BAND_ROWS].astype(np.uint64).reshape(len(minima), BANDS, BAND_ROWS)
     return mix(mix((rows * _BAND_CODES).sum(axis=2, dtype=np.uint64)) + np.arange(BANDS, dtype=np.uint64))
 
 
