@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +19,23 @@ from paycanon.llm.word_arrays import mix, shingle_sets
 #: A band of 4 equal minima out of 32 bands: at a similarity of 0.75 a pair shares
 #: no band, and so is missed, with a chance of 5 in a million.
 BANDS, BAND_ROWS = 32, 4
-#: Minima per text; the bands use the first ones, the sketch uses all.
-HASHES = 256
-#: Low bits kept of each minimum.
-SKETCH_BITS = 4
-#: Pairs are confirmed on full sets if their estimate is at most this far below the
-#: threshold: over four standard errors of an estimate from 256 minima.
-ESTIMATE_SLACK = 0.12
+
+
+class Sketch(NamedTuple):
+    """How many minima of a text are kept, and how many low bits of each."""
+
+    minima: int
+    bits: int
+
+
+#: Every text has a short sketch; only those in buckets of several components get a long one.
+SHORT, LONG = Sketch(256, 4), Sketch(2048, 1)
+#: Pairs are confirmed on full sets if their estimate is at most this many standard errors below the threshold.
+STANDARD_ERRORS = 4.25
 
 _rng = np.random.Generator(np.random.PCG64(7))
-_FACTORS = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint32)
+_FACTORS = _rng.integers(0, 1 << 32, LONG.minima, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _rng.integers(0, 1 << 32, LONG.minima, dtype=np.uint32)
 _BAND_CODES = _rng.integers(1, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, set_key1 long, set_key2 long, bands array<long>, sketch array<long>"
 
@@ -62,7 +71,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     tested = _confirm(texts, _worth_testing(_star_pairs(buckets), leaders, threshold), threshold, width)
     links = tested.where("linked").select("a", "b")
     groups = connected_components(links)
-    across = _pairs_across(buckets, groups, leaders, threshold).join(tested, ["a", "b"], "left_anti")
+    across = _pairs_across(texts, buckets, groups, threshold, width).join(tested, ["a", "b"], "left_anti")
     more = _confirm(texts, across, threshold, width).where("linked").select("a", "b")
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
@@ -87,18 +96,14 @@ def keep_one_of_each(documents: DataFrame, threshold: float = 0.75, width: int =
     return documents.join(with_small_side(dropped, dropped.count()), "doc_id", "left_anti").select(documents.columns)
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
+def estimated_similarity(a: Column, b: Column, sketch: Sketch) -> Column:
     """Jaccard similarity from two packed sketches, corrected for low bits that agree by chance."""
     differing = F.lit(0)
-    for word in range(HASHES // 64):
-        planes = [F.get(a, F.lit(p + SKETCH_BITS * word)).bitwiseXOR(F.get(b, F.lit(p + SKETCH_BITS * word)))
-                  for p in range(SKETCH_BITS)]
-        either = planes[0]
-        for plane in planes[1:]:
-            either = either.bitwiseOR(plane)
-        differing = differing + F.bit_count(either)
-    chance = 0.5 ** SKETCH_BITS
-    return ((1 - differing / F.lit(HASHES)) - chance) / (1 - chance)
+    for word in range(0, sketch.minima // 64 * sketch.bits, sketch.bits):
+        planes = [F.get(a, F.lit(word + p)).bitwiseXOR(F.get(b, F.lit(word + p))) for p in range(sketch.bits)]
+        differing = differing + F.bit_count(reduce(Column.bitwiseOR, planes))
+    chance = 0.5 ** sketch.bits
+    return ((1 - differing / F.lit(sketch.minima)) - chance) / (1 - chance)
 
 
 def _signatures(width: int):
@@ -108,26 +113,41 @@ def _signatures(width: int):
         for batch in batches:
             sizes = np.zeros(len(batch), dtype=np.int64)
             keys = np.zeros((len(batch), 2), dtype=np.uint64)
-            minima = np.zeros((len(batch), HASHES), dtype=np.uint32)
+            minima = np.zeros((len(batch), SHORT.minima), dtype=np.uint32)
             for i, shingles in enumerate(shingle_sets(batch.column(1), width)):
                 sizes[i] = len(shingles)
                 if len(shingles):
                     keys[i] = shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)
-                    minima[i] = _minima(shingles)
+                    minima[i] = _minima(shingles, SHORT.minima)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *(pa.array(keys[:, k].view(np.int64)) for k in (0, 1)),
-                 _as_lists(_band_keys(minima)), _as_lists(_pack_low_bits(minima))],
+                 _as_lists(_band_keys(minima)), _as_lists(_pack_low_bits(minima, SHORT.bits))],
                 names=["doc_id", "n_shingles", "set_key1", "set_key2", "bands", "sketch"],
             )
 
     return run
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
+def _long_sketches(width: int):
+    """Per text with words: set size and the packed low bits of many minima."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(1), width))
+            minima = np.array([_minima(s, LONG.minima) for s in sets], dtype=np.uint32).reshape(-1, LONG.minima)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), _as_lists(_pack_low_bits(minima, LONG.bits))],
+                names=["doc_id", "n_shingles", "sketch"],
+            )
+
+    return run
+
+
+def _minima(shingles: np.ndarray, count: int) -> np.ndarray:
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint32)
-    for start in range(0, len(values), 2048):
-        part = values[start:start + 2048, None] * _FACTORS + _SHIFTS
+    least = np.full(count, 0xFFFFFFFF, dtype=np.uint32)
+    for start in range(0, len(values), 512):
+        part = values[start:start + 512, None] * _FACTORS[:count] + _SHIFTS[:count]
         np.minimum(least, part.min(axis=0), out=least)
     return least
 
@@ -137,11 +157,11 @@ def _band_keys(minima: np.ndarray) -> np.ndarray:
     return mix(mix((rows * _BAND_CODES).sum(axis=2, dtype=np.uint64)) + np.arange(BANDS, dtype=np.uint64))
 
 
-def _pack_low_bits(minima: np.ndarray) -> np.ndarray:
+def _pack_low_bits(minima: np.ndarray, bits: int) -> np.ndarray:
     """Bit planes of the low bits, 64 minima to a word: the planes of the first 64, then of the next."""
     words = [
         np.packbits((minima[:, k:k + 64] >> np.uint32(p) & np.uint32(1)).astype(np.uint8), axis=1).view(np.uint64)
-        for k in range(0, HASHES, 64) for p in range(SKETCH_BITS)
+        for k in range(0, minima.shape[1], 64) for p in range(bits)
     ]
     return np.hstack(words) if len(minima) else np.zeros((0, len(words)), dtype=np.uint64)
 
@@ -174,34 +194,38 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
     return partners.select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")).distinct()
 
 
-def _similar_enough(a: str, b: str, threshold: float) -> Column:
+def _similar_enough(a: str, b: str, threshold: float, sketch: Sketch) -> Column:
     """Set sizes and sketches leave a similarity of ``threshold`` possible."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (F.least(n, m) >= threshold * F.greatest(n, m)) & (
-        estimated_similarity(F.col(f"{a}.sketch"), F.col(f"{b}.sketch")) >= threshold - ESTIMATE_SLACK)
+    chance = 0.5 ** sketch.bits
+    agree = chance + (1 - chance) * threshold
+    error = math.sqrt(agree * (1 - agree) / sketch.minima) / (1 - chance)
+    estimate = estimated_similarity(F.col(f"{a}.sketch"), F.col(f"{b}.sketch"), sketch)
+    return (F.least(n, m) >= threshold * F.greatest(n, m)) & (estimate >= threshold - STANDARD_ERRORS * error)
 
 
 def _worth_testing(pairs: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
     return (
         pairs.alias("p").join(leaders.alias("y"), F.col("p.b") == F.col("y.doc_id"))
         .join(leaders.alias("x"), F.col("p.a") == F.col("x.doc_id"))
-        .where(_similar_enough("x", "y", threshold)).select("p.a", "p.b")
+        .where(_similar_enough("x", "y", threshold, SHORT)).select("p.a", "p.b")
     )
 
 
-def _pairs_across(buckets: DataFrame, groups: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a bucket but not yet a component."""
+def _pairs_across(texts: DataFrame, buckets: DataFrame, groups: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Pairs that share a bucket but not yet a component, and whose long sketches are similar."""
     placed = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_rows = write_shared(
-        placed.join(mixed.where("low < high"), "bucket", "left_semi")
-        .join(leaders.select("doc_id", "n_shingles", "sketch"), "doc_id"), "open-buckets",
-    )
+    meeting = write_shared(placed.join(mixed.where("low < high"), "bucket", "left_semi"), "open-buckets")
+    ids = write_shared(meeting.select("doc_id").distinct(), "open-ids")
+    sketches = texts.join(with_small_side(ids, ids.count()), "doc_id", "left_semi").mapInArrow(
+        _long_sketches(width), "doc_id long, n_shingles long, sketch array<long>")
+    open_rows = write_shared(meeting.join(sketches, "doc_id"), "sketched-buckets")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     return x.join(
         y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.component") != F.col("y.component")) & _similar_enough("x", "y", threshold),
+        & (F.col("x.component") != F.col("y.component")) & _similar_enough("x", "y", threshold, LONG),
     ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
