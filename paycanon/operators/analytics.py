@@ -174,34 +174,53 @@ def _latency_row(lat: DataFrame, quantiles: Column) -> DataFrame:
     )
 
 
-def exact_percentiles(values: DataFrame, col: str, ps, buckets: int = 100_000) -> DataFrame:
+def _cut_points(col: str, ps: list[float], margin: float) -> Column:
+    """Approximate values a little below and above each percentile."""
+    around = [min(max(p + side, 0.0), 1.0) for p in ps for side in (-margin, margin)]
+    return F.percentile_approx(col, around, 10_000)
+
+
+def bracket(value: Column, cuts: Column, ps: list[float]) -> Column:
+    """Number of cut points below ``value``: values between the same two cuts share a bracket."""
+    return sum((F.when(value > F.get(cuts, F.lit(i)), 1).otherwise(0) for i in range(2 * len(ps))), F.lit(0))
+
+
+def _wanted_ranks(ps: list[float], n: Column) -> tuple[list[Column], Column]:
+    """The positions p x (n-1), and the ranks on both sides of each."""
+    positions = [F.lit(p) * (n - F.lit(1)) for p in ps]
+    return positions, F.array(*[F.floor(pos) for pos in positions], *[F.ceil(pos) for pos in positions])
+
+
+def _interpolated(found: Column, positions: list[Column]) -> Column:
+    """Percentiles from a map of rank to value."""
+    low = [F.element_at(found, F.floor(pos)) for pos in positions]
+    high = [F.element_at(found, F.ceil(pos)) for pos in positions]
+    return F.array(*[x + (pos - F.floor(pos)) * (y - x) for x, y, pos in zip(low, high, positions)])
+
+
+def exact_percentiles(values: DataFrame, col: str, ps, margin: float = 0.0005) -> DataFrame:
     """Exact continuous percentiles of ``col`` without gathering the values.
 
     One row: ``n``, ``min``, ``max`` and ``q`` (the percentiles, in the order
     of ``ps``).  Each percentile is read at position p x (n-1) of the sorted
     values and interpolated linearly, as the ``percentile`` aggregate does.
 
-    Values are counted per distinct value (a distributed aggregation), the
-    value range is cut into at most ``buckets`` equal-width buckets, and the
-    cumulative counts of those buckets locate the few buckets holding the
-    wanted ranks.  Only those buckets' distinct values are then ranked.  No
-    task holds more than one bucket table or one bucket's distinct values,
-    whatever the number of rows.
+    Approximate percentiles ``margin`` below and above each wanted one cut the
+    values into brackets.  Exact counts per bracket tell which hold the wanted
+    ranks, and only the distinct values of those are ranked: a share of about
+    twice ``margin`` each, however the values are spread.  A poor approximation
+    would make a bracket larger, never the result wrong.
     """
     ps = [float(p) for p in ps]
     v = F.col(col)
-    stats = values.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    n, lo, hi = (stats.select(c).scalar() for c in ("n", "lo", "hi"))
-    width = F.when(hi > lo, (hi - lo) / F.lit(buckets)).otherwise(F.lit(1.0))
-    bucket = F.least(F.floor((v - lo) / width), F.lit(buckets - 1)).cast("int")
-    per_value = (values.where(v.isNotNull()).groupBy(bucket.alias("b"), v.alias("x"))
-                 .agg(F.count(F.lit(1)).alias("c")))
-    # Ranks wanted: the two neighbours of every position p x (n-1).
-    positions = [F.lit(p) * (n - F.lit(1)) for p in ps]
-    wanted = F.array(*[F.floor(pos) for pos in positions], *[F.ceil(pos) for pos in positions])
-    # The bucket table has at most ``buckets`` rows, so one ordered window is bounded.
-    per_bucket = per_value.groupBy("b").agg(F.sum("c").alias("bc"))
-    starts = per_bucket.withColumns({
+    stats = values.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+                       _cut_points(col, ps, margin).alias("cuts"))
+    n, lo, hi, cuts = (stats.select(c).scalar() for c in ("n", "lo", "hi", "cuts"))
+    per_value = (values.where(v.isNotNull()).groupBy(v.alias("x")).agg(F.count(F.lit(1)).alias("c"))
+                 .withColumn("b", bracket(F.col("x"), cuts, ps)))
+    positions, wanted = _wanted_ranks(ps, n)
+    # One row per bracket, so these ordered windows are tiny.
+    starts = per_value.groupBy("b").agg(F.sum("c").alias("bc")).withColumns({
         "start": F.coalesce(F.sum("bc").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)),
                             F.lit(0)),
         "wanted": wanted,
@@ -214,43 +233,31 @@ def exact_percentiles(values: DataFrame, col: str, ps, buckets: int = 100_000) -
     # Each wanted rank r falls in exactly one distinct value's rank range.
     hits = ranked.select("x", F.explode(F.filter(
         "wanted", lambda r: (r >= F.col("first")) & (r < F.col("first") + F.col("c")))).alias("r"))
-    by_rank = hits.groupBy("r").agg(F.min("x").alias("x"))
-    k = len(ps)
-    picks = by_rank.agg(F.map_from_entries(F.collect_list(F.struct("r", "x"))).alias("m"))
-    quantiles = []
-    for i, pos in enumerate(positions):
-        x_lo = F.element_at(F.col("m"), F.floor(pos))
-        x_hi = F.element_at(F.col("m"), F.ceil(pos))
-        quantiles.append(x_lo + (pos - F.floor(pos)) * (x_hi - x_lo))
+    picks = hits.groupBy("r").agg(F.min("x").alias("x")).agg(
+        F.map_from_entries(F.collect_list(F.struct("r", "x"))).alias("m"))
     return picks.select(n.alias("n"), lo.alias("min"), hi.alias("max"),
-                        F.when(n > 0, F.array(*quantiles)).alias("q")) if k else stats
+                        F.when(n > 0, _interpolated(F.col("m"), positions)).alias("q"))
 
 
 def exact_percentiles_by(values: DataFrame, keys: list[str], col: str, ps,
-                         buckets: int = 10_000) -> DataFrame:
+                         margin: float = 0.0005) -> DataFrame:
     """:func:`exact_percentiles` per group of ``keys``: ``n``, ``min``, ``max``, ``q``.
 
-    The same steps run inside each group: counts per distinct value, at most
-    ``buckets`` value-range buckets per group with cumulative counts, then
-    ranking only the buckets holding the wanted ranks.  Group statistics are
-    joined back on the keys; a very large group is split by adaptive
-    execution's skew handling rather than sent whole to one task.
+    The same steps run inside each group.  Rows are counted per distinct value
+    before the group's cut points are joined to them.
     """
     ps = [float(p) for p in ps]
-    v = F.col(col)
-    present = values.where(v.isNotNull()).select(*keys, v.alias("x"))
-    stats = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
-                                        F.max("x").alias("hi"))
-    width = F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / F.lit(buckets)).otherwise(F.lit(1.0))
-    bucket = F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-    per_value = (present.join(stats, keys).groupBy(*keys, bucket.alias("b"), "x")
-                 .agg(F.count(F.lit(1)).alias("c")))
-    positions = [F.lit(p) * (F.col("n") - F.lit(1)) for p in ps]
-    wanted = F.array(*[F.floor(pos) for pos in positions], *[F.ceil(pos) for pos in positions])
-    in_group = Window.partitionBy(*keys)
+    present = values.where(F.col(col).isNotNull()).select(*keys, F.col(col).alias("x"))
+    stats = present.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+        _cut_points("x", ps, margin).alias("cuts"))
+    per_value = (present.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c"))
+                 .join(stats.select(*keys, "cuts"), keys)
+                 .select(*keys, "x", "c", bracket(F.col("x"), F.col("cuts"), ps).alias("b")))
+    positions, wanted = _wanted_ranks(ps, F.col("n"))
     starts = (per_value.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
               .withColumn("start", F.coalesce(F.sum("bc").over(
-                  in_group.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .join(stats.select(*keys, "n"), keys)
               .withColumn("wanted", wanted))
     holding = starts.where(F.exists("wanted", lambda r: (r >= F.col("start")) & (r < F.col("start") + F.col("bc"))))
@@ -261,12 +268,9 @@ def exact_percentiles_by(values: DataFrame, keys: list[str], col: str, ps,
         "wanted", lambda r: (r >= F.col("first")) & (r < F.col("first") + F.col("c")))).alias("r"))
     picks = (hits.groupBy(*keys, "r").agg(F.min("x").alias("x"))
              .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("r", "x"))).alias("m")))
-    out = stats.join(picks, keys)
-    quantiles = [F.element_at(F.col("m"), F.floor(pos))
-                 + (pos - F.floor(pos)) * (F.element_at(F.col("m"), F.ceil(pos)) - F.element_at(F.col("m"), F.floor(pos)))
-                 for pos in positions]
-    return out.select(*keys, "n", F.col("lo").alias("min"), F.col("hi").alias("max"),
-                      F.array(*quantiles).alias("q"))
+    return stats.join(picks, keys).select(
+        *keys, "n", F.col("lo").alias("min"), F.col("hi").alias("max"),
+        _interpolated(F.col("m"), positions).alias("q"))
 
 
 def settlement_latency_by_day(ev: DataFrame) -> DataFrame:
@@ -336,6 +340,12 @@ def _per_type(payment_type: str) -> tuple[Column, Column]:
     return events, volume
 
 
+def _products_used() -> Column:
+    """Number of payment types met, from one flag each: no distinct phase is needed."""
+    flags = (F.max(F.when(F.col("payment_type") == kind, 1).otherwise(0)) for kind in S.PAYMENT_TYPES)
+    return sum(flags, F.lit(0)).cast("bigint")
+
+
 def customer_activity(ev: DataFrame) -> DataFrame:
     """Settled activity per customer across the three products, every customer.
 
@@ -352,7 +362,7 @@ def customer_activity(ev: DataFrame) -> DataFrame:
             bill_n.alias("bill_events"), bill_v.alias("bill_volume_usd"),
             F.count(F.lit(1)).alias("total_events"),
             usd_sum().alias("total_volume_usd"),
-            F.count_distinct("payment_type").alias("products_used"),
+            _products_used().alias("products_used"),
         )
     )
 
@@ -378,7 +388,7 @@ def customer_product_volumes(c360: DataFrame) -> DataFrame:
 def cross_product_customers(ev: DataFrame) -> DataFrame:
     """Customers and their settled USD volume by number of products used."""
     per_customer = settled(ev).groupBy("customer_id").agg(
-        F.count_distinct("payment_type").alias("products_used"),
+        _products_used().alias("products_used"),
         F.sum("amount_usd_minor").alias("usd_minor"),
     )
     return (
@@ -426,13 +436,19 @@ def remittance_corridors(ev: DataFrame) -> DataFrame:
 
 
 def sample_per_source(ev: DataFrame) -> DataFrame:
-    """The earliest event of each squad (ties: smallest event_id, raw payload)."""
+    """The earliest event of each squad (ties: smallest event_id, raw payload).
+
+    The earliest times are found first, so the wide columns that break ties
+    are read only where events as early as those can be.
+    """
     fields = ["event_type", "amount_minor", "currency", "amount_usd_minor", "status",
               "customer_id", "counterparty_type", "counterparty_id"]
-    order = F.struct("event_timestamp", "event_id", "raw_payload")
-    first = F.min_by(F.struct(*fields), order)
+    earliest = ev.groupBy("source_squad").agg(F.min("event_timestamp").alias("event_timestamp"))
+    early = ev.where(F.col("event_timestamp") <= earliest.agg(F.max("event_timestamp")).scalar())
+    first = F.min_by(F.struct(*fields), F.struct("event_id", "raw_payload"))
     return (
-        ev.groupBy("source_squad").agg(first.alias("_first"))
+        early.join(F.broadcast(earliest), ["source_squad", "event_timestamp"])  # one row per squad
+        .groupBy("source_squad").agg(first.alias("_first"))
         .select("source_squad", *[F.col("_first")[f].alias(f) for f in fields])
         .orderBy("source_squad")
     )

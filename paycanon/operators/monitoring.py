@@ -328,9 +328,16 @@ LATEST_EVENT_COLUMNS = (
 
 
 def latest_events(ev: DataFrame, n: int = 50, include_raw: bool = False) -> DataFrame:
-    """The newest ``n`` events with their key fields (planned as a top-k)."""
+    """The newest ``n`` events with their key fields (planned as a top-k).
+
+    The time of the ``n``-th newest is found first, so the raw payloads that
+    break ties are read only where events as new as that can be.  Events
+    without a time come last.
+    """
     cols = list(LATEST_EVENT_COLUMNS) + (["raw_payload"] if include_raw else [])
-    return ev.orderBy(F.col("event_timestamp").desc(), "event_id", "raw_payload").limit(n).select(*cols)
+    at = F.col("event_timestamp")
+    cutoff = ev.select(at).orderBy(at.desc()).limit(n).agg(F.min(at)).scalar()
+    return ev.where((at >= cutoff) | at.isNull()).orderBy(F.col("event_timestamp").desc(), "event_id", "raw_payload").limit(n).select(*cols)
 
 
 def load_quarantine(history: DataFrame | None, current: DataFrame | None) -> DataFrame:
@@ -350,7 +357,8 @@ def store_summary(ev: DataFrame, q: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         usd_sum_or_zero(F.when(is_settled, F.col("amount_usd_minor"))).alias("settled_usd"),
         F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("source_squad").alias("squads"),
+        # A handful of names: a set spares the second distinct count, which would double every row.
+        F.size(F.collect_set("source_squad")).cast("bigint").alias("squads"),
         F.min("event_timestamp").alias("first_event"),
         F.max("event_timestamp").alias("last_event"),
     )

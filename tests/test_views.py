@@ -158,7 +158,7 @@ def test_failure_rate_rounds_half_up(spark):
 ])
 def test_distributed_exact_percentiles_equal_the_percentile_aggregate(spark, values):
     df = spark.createDataFrame([(float(x),) for x in values], "latency double")
-    got = A.exact_percentiles(df, "latency", [0.5, 0.95, 0.99], buckets=7).first()
+    got = A.exact_percentiles(df, "latency", [0.5, 0.95, 0.99]).first()
     want = df.agg(F.percentile("latency", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))).first()[0]
     assert got.n == len(values)
     assert all(abs(a - b) < 1e-9 for a, b in zip(got.q, want))
@@ -179,10 +179,67 @@ def test_quarantine_reasons_count_each_code(spark):
 def test_grouped_exact_percentiles_equal_the_percentile_aggregate(spark):
     rows = [(g, float((i * 37 + g * 11) % (5 + g * 3))) for g in range(4) for i in range(50 + 40 * g)] + [(7, 2.5)]
     df = spark.createDataFrame(rows, "g int, latency double")
-    got = {r.g: (r.n, r.q) for r in A.exact_percentiles_by(df, ["g"], "latency", [0.5, 0.95, 0.99], buckets=4).collect()}
+    got = {r.g: (r.n, r.q) for r in A.exact_percentiles_by(df, ["g"], "latency", [0.5, 0.95, 0.99]).collect()}
     want = {r.g: (r.n, r.q) for r in df.groupBy("g").agg(
         F.count("latency").alias("n"),
         F.percentile("latency", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("q")).collect()}
     assert got.keys() == want.keys()
     for g, (n, q) in want.items():
         assert got[g][0] == n and all(abs(a - b) < 1e-9 for a, b in zip(got[g][1], q))
+
+
+def test_one_extreme_value_leaves_little_to_rank(spark):
+    """However far away an outlier lies, each bracket around a percentile holds a small share of the values."""
+    ps = [0.5, 0.95, 0.99]
+    df = spark.range(100_000).select((F.col("id") * 7919 % 100_000 / 100).alias("latency")).union(
+        spark.createDataFrame([(3e7,)], "latency double"))
+    got = A.exact_percentiles(df, "latency", ps).first()
+    assert got.max == 3e7
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got.q, [500.0, 950.0, 990.0]))
+    cuts = df.agg(A._cut_points("latency", ps, 0.0005)).scalar()
+    sizes = {r.b: r["count"] for r in df.groupBy(A.bracket(F.col("latency"), cuts, ps).alias("b")).count().collect()}
+    assert all(sizes[b] < 1_000 for b in (1, 3, 5))
+
+
+def test_customer_activity_by_hand(spark):
+    ev = events(spark, [
+        dict(customer_id="A", amount_usd_minor=150),
+        dict(customer_id="A", payment_type="transfer", amount_usd_minor=250),
+        dict(customer_id="A", payment_type="bill_payment", amount_usd_minor=999, status="failed"),
+        dict(customer_id="B", payment_type="bill_payment", amount_usd_minor=None),
+    ])
+    assert [tuple(r) for r in A.customer_360(ev).collect()] == [
+        ("A", 1, 1.5, 1, 2.5, 0, 0.0, 2, 4.0, 2),
+        ("B", 0, 0.0, 0, 0.0, 1, 0.0, 1, None, 1),
+    ]
+    assert [tuple(r) for r in A.cross_product_customers(ev).collect()] == [(1, 1, 0.0), (2, 1, 4.0)]
+
+
+def test_daily_volume_by_hand(spark):
+    late = BASE.replace(hour=23, minute=59)
+    ev = events(spark, [
+        dict(customer_id="A", amount_usd_minor=150), dict(customer_id="A", amount_usd_minor=50, event_timestamp=late),
+        dict(customer_id="B", event_timestamp=late + timedelta(minutes=1), amount_usd_minor=None),
+        dict(status="failed"), dict(event_timestamp=BASE - timedelta(days=40)),
+    ])
+    assert [(str(r[0]), *r[1:]) for r in A.daily_volume(ev, "2026-03-10").collect()] == [
+        ("2026-03-02", "card", 1, None, 1), ("2026-03-01", "card", 2, 2.0, 1)]
+
+
+def test_first_and_latest_events_break_ties_by_id_and_payload(spark):
+    later = BASE + timedelta(hours=1)
+    ev = events(spark, [
+        dict(event_id="b", customer_id="x"), dict(event_id="a", customer_id="y", raw_payload='{"k":2}'),
+        dict(event_id="a", customer_id="z", raw_payload='{"k":1}'),
+        dict(event_id="c", source_squad="transfers", event_timestamp=later, customer_id="t"),
+        dict(event_id="d", source_squad="transfers", event_timestamp=later + timedelta(hours=1), customer_id="u"),
+    ])
+    assert [(r.source_squad, r.customer_id) for r in A.sample_per_source(ev).collect()] == [("cards", "z"), ("transfers", "t")]
+    assert [r.customer_id for r in M.latest_events(ev, 3).collect()] == ["u", "t", "z"]
+    assert [r.customer_id for r in M.latest_events(ev, 9).collect()] == ["u", "t", "z", "y", "x"]
+
+
+def test_store_summary_counts_squads_and_customers(spark):
+    ev = events(spark, [dict(), dict(source_squad="transfers"), dict(source_squad="transfers", customer_id="n")])
+    r = M.store_summary(ev, quarantine(spark, 1)).first()
+    assert (r.events, r.settled_usd, r.customers, r.squads, r.quarantined, r.quarantine_rate_pct) == (3, 3.0, 2, 2, 1, 25.0)
