@@ -213,20 +213,26 @@ def _worth_testing(pairs: DataFrame, leaders: DataFrame, threshold: float) -> Da
 
 
 def _pairs_across(texts: DataFrame, buckets: DataFrame, groups: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Pairs that share a bucket but not yet a component, and whose long sketches are similar."""
+    """Pairs that share a bucket but not yet a component, and whose long sketches are similar.
+
+    A pair is judged in the first of the buckets that it shares, so it is found once.
+    """
     placed = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     meeting = write_shared(placed.join(mixed.where("low < high"), "bucket", "left_semi"), "open-buckets")
-    ids = write_shared(meeting.select("doc_id").distinct(), "open-ids")
+    own = write_shared(meeting.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")), "open-ids")
+    ids = own.select("doc_id")
     sketches = texts.join(with_small_side(ids, ids.count()), "doc_id", "left_semi").mapInArrow(
         _long_sketches(width), "doc_id long, n_shingles long, sketch array<long>")
-    open_rows = write_shared(meeting.join(sketches, "doc_id"), "sketched-buckets")
+    open_rows = write_shared(meeting.join(own.join(sketches, "doc_id"), "doc_id"), "sketched-buckets")
+    first_shared = F.array_min(F.array_intersect("x.buckets", "y.buckets"))
     x, y = open_rows.alias("x"), open_rows.alias("y")
     return x.join(
         y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.component") != F.col("y.component")) & _similar_enough("x", "y", threshold, LONG),
-    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+        & (F.col("x.component") != F.col("y.component")) & _similar_enough("x", "y", threshold, LONG)
+        & (F.col("x.bucket") == first_shared),
+    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
 
 def _confirm(texts: DataFrame, pairs: DataFrame, threshold: float, width: int) -> DataFrame:
