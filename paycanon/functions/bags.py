@@ -31,3 +31,16 @@ def is_json_object(col: Column) -> Column:
 def empty_bag_to_object(col: Column) -> Column:
     """Null or empty text becomes ``{}``; other values are kept as they are."""
     return F.coalesce(F.nullif(col, F.lit("")), F.lit("{}"))
+
+
+def text_fields(col: Column) -> Column:
+    """A JSON object of text and null values as a map; null for any other text."""
+    only_text = F.forall(F.map_values(F.from_json(col, "map<string,variant>")),
+                         lambda v: v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID"))
+    return F.when(is_json_object(col) & only_text, F.from_json(col, "map<string,string>"))
+
+
+def parsed_bag(col: str) -> Column:
+    """A JSON bag in a canonical text form: keys sorted, whitespace dropped."""
+    entries = F.array_sort(F.map_entries(F.from_json(col, "map<string,string>")))
+    return F.coalesce(F.to_json(F.map_from_entries(entries)), F.col(col))

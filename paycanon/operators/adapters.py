@@ -6,7 +6,7 @@ columns are added later by :func:`paycanon.operators.fx.convert_to_usd`),
 plus:
 
 * ``adapter_error``       the first reason the row cannot be mapped, or null;
-* ``adapter_error_code``  a short code for that reason (``adapter:<what>``);
+* ``adapter_error_code``  ``adapter:`` and the feed column at fault;
 * ``discriminator``       the value that tells apart events of one payment.
 
 When ``adapter_error`` is set, every derived column is null; the squad,
@@ -40,6 +40,10 @@ ADAPTER_EXTRA_COLUMNS = ("adapter_error", "adapter_error_code", "discriminator")
 FX_COLUMNS = ("amount_usd_minor", "fx_rate", "fx_timestamp")
 ADAPTED_COLUMNS = tuple(c for c in S.CANONICAL_COLUMNS if c not in FX_COLUMNS) + ADAPTER_EXTRA_COLUMNS
 
+#: A feed may carry its records' original text in this column; it is then kept as it is.
+ORIGINAL_RECORD = "_original_record"
+
+
 def _text(df: DataFrame, name: str) -> Column:
     """A feed column by header name; an absent column reads as null."""
     return F.col(f"`{name}`") if name in df.columns else F.lit(None).cast("string")
@@ -51,7 +55,9 @@ def _text_or_empty(df: DataFrame, name: str) -> Column:
 
 
 def raw_record(df: DataFrame) -> Column:
-    """The whole feed row as a JSON object of text values, nulls kept."""
+    """The whole feed row as a JSON object of text values, nulls kept, or its original text if given."""
+    if ORIGINAL_RECORD in df.columns:
+        return F.col(ORIGINAL_RECORD)
     return json_object({c: F.col(f"`{c}`") for c in df.columns})
 
 
@@ -205,12 +211,12 @@ def adapt_cards(raw: DataFrame, ingested_at) -> DataFrame:
     checks = [
         (f("event_type").isNull(), "adapter:status",
          F.concat(F.lit("unknown cards status: "), quoted(_text(raw, "status")))),
-        (_text(raw, "merchant_name").isNull(), "adapter:merchant_name", F.lit("merchant_name is null")),
-        (f("amount_minor").isNull(), "adapter:amount",
+        (f("amount_minor").isNull(), "adapter:auth_amount_usd",
          F.concat(F.lit("unparseable cards amount: "), quoted(_text(raw, "auth_amount_usd")))),
-        (f("initiated_at").isNull(), "adapter:initiated_at",
+        (_text(raw, "merchant_name").isNull(), "adapter:merchant_name", F.lit("merchant_name is null")),
+        (f("initiated_at").isNull(), "adapter:auth_ts",
          F.concat(F.lit("unparseable auth_ts: "), quoted(_text(raw, "auth_ts")))),
-        (~is_blank(_text(raw, "captured_ts")) & f("completed_at").isNull(), "adapter:completed_at",
+        (~is_blank(_text(raw, "captured_ts")) & f("completed_at").isNull(), "adapter:captured_ts",
          F.concat(F.lit("unparseable captured_ts: "), quoted(_text(raw, "captured_ts")))),
     ]
     return _assemble(raw, _Mapped("cards", "card", "merchant", fields, checks), ingested_at)
@@ -247,13 +253,13 @@ def adapt_transfers(raw: DataFrame, ingested_at) -> DataFrame:
         }),
     }
     checks = [
-        (f("event_type").isNull(), "adapter:status",
+        (f("event_type").isNull(), "adapter:state",
          F.concat(F.lit("unknown transfers state: "), quoted(_text(raw, "state")))),
         (f("amount_minor").isNull(), "adapter:amount",
          F.concat(F.lit("unparseable transfers amount: "), quoted(_text(raw, "amount")))),
         (f("initiated_at").isNull(), "adapter:initiated_at",
          F.concat(F.lit("unparseable initiated_at: "), quoted(_text(raw, "initiated_at")))),
-        (~is_blank(_text(raw, "settled_at")) & f("completed_at").isNull(), "adapter:completed_at",
+        (~is_blank(_text(raw, "settled_at")) & f("completed_at").isNull(), "adapter:settled_at",
          F.concat(F.lit("unparseable settled_at: "), quoted(_text(raw, "settled_at")))),
     ]
     return _assemble(raw, _Mapped("transfers", "transfer", "account", fields, checks), ingested_at)
@@ -290,12 +296,12 @@ def adapt_bills(raw: DataFrame, ingested_at) -> DataFrame:
     checks = [
         (f("event_type").isNull(), "adapter:status",
          F.concat(F.lit("unknown bill_payments status: "), quoted(_text(raw, "status")))),
-        (is_blank(strip_ws(_text(raw, "id"))), "adapter:id", F.lit("bill id is blank")),
-        (f("initiated_at").isNull(), "adapter:initiated_at",
+        (f("initiated_at").isNull(), "adapter:scheduled_for",
          F.concat(F.lit("unparseable scheduled_for: "), quoted(_text(raw, "scheduled_for")))),
+        (is_blank(strip_ws(_text(raw, "id"))), "adapter:id", F.lit("bill id is blank")),
         (f("amount_minor").isNull(), "adapter:amount",
          F.concat(F.lit("unparseable bill_payments amount: "), quoted(_text(raw, "amount")))),
-        (~is_blank(_text(raw, "executed_at")) & f("completed_at").isNull(), "adapter:completed_at",
+        (~is_blank(_text(raw, "executed_at")) & f("completed_at").isNull(), "adapter:executed_at",
          F.concat(F.lit("unparseable executed_at: "), quoted(_text(raw, "executed_at")))),
     ]
     return _assemble(raw, _Mapped("bill_payments", "bill_payment", "biller", fields, checks), ingested_at)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..functions.bags import parsed_bag
 from ..functions.timestamps import as_date, epoch_seconds, utc_midnight
 from .fx import checked_rates
 
@@ -522,12 +523,6 @@ def payment_lifecycle(ev: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_bag(col: str) -> Column:
-    """A JSON bag in a canonical text form: keys sorted, whitespace dropped."""
-    entries = F.array_sort(F.map_entries(F.from_json(col, "map<string,string>")))
-    return F.coalesce(F.to_json(F.map_from_entries(entries)), F.col(col))
-
-
 def duplicate_events(ev: DataFrame) -> DataFrame:
     """Idempotency keys held by more than one event, with how many are identical.
 
@@ -546,7 +541,7 @@ def duplicate_events(ev: DataFrame) -> DataFrame:
     )
     rows = ev.join(repeated.select("idempotency_key"), "idempotency_key", "left_semi")
     distinct_rows = (
-        rows.select(*plain, *[_parsed_bag(c).alias(c) for c in bags]).distinct()
+        rows.select(*plain, *[parsed_bag(c).alias(c) for c in bags]).distinct()
         .groupBy("idempotency_key").agg(F.count(F.lit(1)).alias("_distinct"))
     )
     return repeated.join(distinct_rows, "idempotency_key").select(
@@ -573,3 +568,22 @@ def customer_first_seen(ev: DataFrame) -> DataFrame:
         F.timestamp_micros("first.at").alias("first_at"), F.col("first.event_id").alias("first_event_id"),
         F.timestamp_micros(-F.col("last.at")).alias("last_at"), F.col("last.event_id").alias("last_event_id"),
         "events", F.rank().over(order).cast("bigint").alias("adoption_order"))
+
+
+def customer_category_spend(ev: DataFrame) -> DataFrame:
+    """Each customer's settled card and bill spending per merchant or biller category.
+
+    The category is the merchant code of a card event and the biller's category
+    of a bill; events without one form a group of their own.  ``share_pct`` is
+    the part of all the customer's spending, null when that is 0.
+    """
+    category = F.when(F.col("payment_type") == "card", F.get_json_object("counterparty_metadata", "$.mcc")).otherwise(
+        F.get_json_object("counterparty_metadata", "$.biller_category"))
+    spent = (
+        settled(ev).where(F.col("payment_type").isin("card", "bill_payment"))
+        .groupBy("customer_id", "payment_type", category.alias("category"))
+        .agg(F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("amount_usd_minor"), F.lit(0)).alias("minor"))
+    )
+    total = F.sum("minor").over(Window.partitionBy("customer_id"))  # one row per category
+    return spent.select("customer_id", "payment_type", "category", "events", usd(F.col("minor")).alias("volume_usd"),
+                        F.when(total != 0, 100 * F.col("minor") / total).alias("share_pct"))

@@ -16,7 +16,10 @@ changed.  No run is ever taken over from another application.
 
 from __future__ import annotations
 
+import os
+import secrets
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +36,10 @@ from ..operators.adapters import adapt_bills, adapt_cards, adapt_transfers
 from ..operators.contracts import fenced_where
 from ..operators.contracts import check_legacy_contract as legacy_contract
 from ..operators.migration import upgrade_legacy as upgrade
+from ..operators.upkeep import compare_digests, row_digests, without_personal_data
 from ..session import ensure_session_settings, shared_work_dir
-from ..sources.feeds import scan_feed_table, scan_legacy, scan_rates, spread
-from ..sources.store import scan_canonical, scan_quarantine
+from ..sources.feeds import scan_feed_table, scan_legacy, scan_rates, scan_raw_csv, spread
+from ..sources.store import scan_canonical, scan_quarantine, write_canonical
 from ..streaming.ingest import (
     FeedFiles,
     StreamFolders,
@@ -52,7 +56,7 @@ from ..streaming.views import (
     start_daily_volume,
     start_open_authorizations,
 )
-from . import jobs
+from . import jobs, upkeep
 
 INGESTED_AT = "2026-04-01T06:00:00Z"
 AS_OF = "2026-04-01"
@@ -61,6 +65,14 @@ FILTER_START, FILTER_END = "2026-02-01", "2026-03-15"
 FILTER_SQUADS = ("cards", "transfers")
 FILTER_STATUSES = ("settled", "failed")
 
+BACKFILL_DAYS = ("2026-03-01", "2026-03-07")
+BACKFILLED_AT = "2026-04-02T06:00:00Z"
+#: State values that earlier runs rejected and what they now stand for.
+CORRECTED_STATES = {"cards": {" APPROVED": "APPROVED"}, "transfers": {"CANCELLED": "FAILED"},
+                    "bill_payments": {"paying": "scheduled"}}
+#: Environment variable with the secret that customer and account tokens depend on.
+TOKEN_SECRET = "PAYCANON_TOKEN_SECRET"
+
 FEED_TABLES = {"cards": "card_feed", "transfers": "transfer_feed", "bill_payments": "bill_feed"}
 
 
@@ -590,3 +602,92 @@ def monitor_selection(spark, data_dir):
 def customer_first_seen(spark, data_dir):
     """First and latest event of each customer in each product."""
     return A.customer_first_seen(events(spark, data_dir))
+
+
+def customer_category_spend(spark, data_dir):
+    """Each customer's settled spending per merchant or biller category."""
+    return A.customer_category_spend(events(spark, data_dir))
+
+
+def quarantine_rows_checked(spark, data_dir):
+    """The rows the ingest run rejected, each with the codes of what is wrong with it."""
+    return run_quarantine(spark, data_dir).select("run_ts", "squad", "raw", "error_stage", "error_codes")
+
+
+# ----------------------------------------------------------------- upkeep ----
+
+def _own_store(spark, data_dir) -> RunFolders:
+    """Folders with a copy of the store that a job may change."""
+    folders = new_run_folders(spark)
+    write_canonical(events(spark, data_dir), folders.store)
+    return folders
+
+
+def backfill_days(spark, data_dir):
+    """Rebuild a week of a stored run; events, amounts and ingest time of every day and payment type afterwards."""
+    folders = _own_store(spark, data_dir)
+    upkeep.backfill_days(feeds(spark, data_dir), rates(spark, data_dir), folders.store, *BACKFILL_DAYS,
+                         BACKFILLED_AT, f"{folders.root}/backfill")
+    return scan_canonical(spark, folders.store).groupBy("event_date", "payment_type").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("amount_minor").alias("amount_minor"),
+        F.max("ingested_at").alias("ingested_at"))
+
+
+def deduplicate_store(spark, data_dir):
+    """Write a copy of the store without repeated events; what the repeats had added per squad."""
+    return upkeep.deduplicate_store(events(spark, data_dir), f"{new_run_folders(spark).root}/clean")
+
+
+def replay_quarantine(spark, data_dir):
+    """Replay the rejects of earlier runs after the vocabulary of states was extended."""
+    folders = _own_store(spark, data_dir)
+    return upkeep.replay_quarantine(quarantine_history(spark, data_dir), folders.store, rates(spark, data_dir),
+                                    INGESTED_AT, CORRECTED_STATES, f"{folders.root}/replayed")
+
+
+def tokenize_events(spark, data_dir):
+    """Write and return a copy of the store without personal data.
+
+    The secret is taken from the environment; without one each call draws its
+    own, so tokens of different copies can't be matched.
+    """
+    secret = os.environ.get(TOKEN_SECRET, "").encode() or secrets.token_bytes(32)
+    folder = f"{new_run_folders(spark).root}/tokenized"
+    without_personal_data(events(spark, data_dir), secret).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def migrate_legacy_archive(spark, data_dir):
+    """Migrate the archive of legacy events, or list every row that blocks it."""
+    ensure_session_settings(spark)
+    folders = new_run_folders(spark)
+    archive = scan_legacy(spark, f"{data_dir.rstrip('/')}/legacy_archive.parquet")
+    return upkeep.migrate_archive(archive, folders.migrated, f"{folders.root}/blockers", INGESTED_AT)
+
+
+def rerun_idempotence(spark, data_dir):
+    """Ingest twice into one place with one clock, and compare row for row what is stored after each run."""
+    ensure_session_settings(spark)
+    folders = new_run_folders(spark)
+    snapshots = []
+    for run in ("first", "second"):
+        jobs.ingest(feeds(spark, data_dir), rates(spark, data_dir), folders.store, folders.quarantine, INGESTED_AT)
+        stored = row_digests(scan_canonical(spark, folders.store), "source_squad").withColumn("output", F.lit("events"))
+        rejects = scan_quarantine(spark, folders.quarantine).where(F.col("run_ts") == jobs.run_label(INGESTED_AT))
+        rejected = row_digests(rejects, "squad", ("raw",)).withColumn("output", F.lit("quarantine"))
+        stored.unionByName(rejected).write.parquet(f"{folders.root}/{run}")
+        snapshots.append(spark.read.parquet(f"{folders.root}/{run}"))
+    return compare_digests(*snapshots, "output", "squad")
+
+
+def ingest_exports(spark: SparkSession, exports: Mapping[str, str], fx_rates: DataFrame) -> DataFrame:
+    """Ingest folders of CSV exports, keyed by squad; rows, stored amount and customers per squad."""
+    ensure_session_settings(spark)
+    folders = new_run_folders(spark)
+    report = jobs.ingest({squad: scan_raw_csv(spark, path) for squad, path in exports.items()}, fx_rates,
+                         folders.store, folders.quarantine, INGESTED_AT)
+    stored = scan_canonical(spark, folders.store).groupBy(F.col("source_squad").alias("squad")).agg(
+        F.sum("amount_minor").alias("amount"), F.count_distinct("customer_id").alias("found"))
+    return report.join(stored, "squad", "left").select(
+        "squad", "input_rows", "valid_rows", "quarantined_rows",
+        F.coalesce("amount", F.lit(0)).alias("stored_amount_minor"), F.coalesce("found", F.lit(0)).alias("customers"))

@@ -38,7 +38,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def scan_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Headered CSV exports, one file or a folder of them, as text columns; blank fields are null.
+    """Headered CSV exports, one file or a folder of them, as text columns; empty fields are null, quoted or not.
 
     Every file is bound by its own header, so files may differ in column order
     and one may lack a column, which is then null.  No type inference; doubled
@@ -59,7 +59,8 @@ def scan_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
         .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE").csv(same)
         for header, same in by_header.items()
     ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
 def _header(spark: SparkSession, file: str) -> tuple[str, ...]:

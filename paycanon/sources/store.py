@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import schemas as S
 
@@ -43,7 +44,29 @@ def with_event_date(events: DataFrame) -> DataFrame:
 
 
 def write_canonical(events: DataFrame, root: str) -> None:
-    """Replace the whole store at ``root`` with ``events``.
+    """Replace the whole store at ``root`` with ``events``."""
+    _write_store(events, root, "overwrite", "static")
+
+
+def append_canonical(events: DataFrame, root: str) -> None:
+    """Add ``events`` to the store at ``root``."""
+    _write_store(events, root, "append", "static")
+
+
+def replace_partitions(events: DataFrame, root: str) -> None:
+    """Replace just the days and payment types that ``events`` hold; all others stay as they are."""
+    _write_store(events, root, "overwrite", "dynamic")
+
+
+def empty_partition(spark: SparkSession, root: str, event_date, payment_type: str) -> None:
+    """Leave no event in one partition of the store."""
+    columns = [f for f in S.STORE_SCHEMA.fields if f.name not in S.STORE_PARTITION_COLUMNS]
+    spark.createDataFrame([], StructType(columns)).write.mode("overwrite").parquet(
+        f"{root.rstrip('/')}/event_date={event_date}/payment_type={payment_type}")
+
+
+def _write_store(events: DataFrame, root: str, mode: str, overwrite: str) -> None:
+    """Write ``events`` partitioned by day and payment type.
 
     Rows are rebalanced on the partition columns, so each task writes few
     partition folders, while adaptive execution splits a very large day into
@@ -57,8 +80,8 @@ def write_canonical(events: DataFrame, root: str) -> None:
         .sortWithinPartitions(*S.STORE_PARTITION_COLUMNS, "event_timestamp")
     )
     with _micros_timestamps(spark):
-        (out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
+        (out.write.mode(mode)
+            .option("partitionOverwriteMode", overwrite)
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(*S.STORE_PARTITION_COLUMNS)
             .parquet(root))

@@ -89,8 +89,8 @@ def test_card_adapter_errors(spark):
         {"merchant_name": "Night  Cafe ", "auth_ts": "2026-03-01T10:11:12+04:00", "captured_ts": "2026-03-01T10:11:00"},
     ), T).collect()
     assert [r.adapter_error_code for r in rows] == [
-        "adapter:amount", "adapter:initiated_at", "adapter:merchant_name", "adapter:completed_at",
-        "adapter:initiated_at", None]
+        "adapter:auth_amount_usd", "adapter:auth_ts", "adapter:merchant_name", "adapter:captured_ts",
+        "adapter:auth_ts", None]
     assert all(r.amount_minor is None for r in rows[:5])
     last = rows[5]
     assert last.counterparty_id == "night__cafe_"
@@ -118,7 +118,7 @@ def test_transfer_errors_and_dubai_shift(spark):
     ]
     out = adapt_transfers(feed(spark, rows, list(TRANSFER)), T).collect()
     assert [r.adapter_error_code for r in out] == [
-        "adapter:amount", "adapter:status", "adapter:amount", None, "adapter:initiated_at"]
+        "adapter:amount", "adapter:state", "adapter:amount", None, "adapter:initiated_at"]
     pending = out[3]
     assert as_utc(pending.initiated_at) == utc(2026, 4, 26, 22, 0)
     assert pending.completed_at is None and pending.status == "pending"
@@ -138,7 +138,7 @@ def test_bills(spark):
     assert sched.event_id == "7WAV6N9F69ECP5XPNFVBRAV84P"
     assert blank.adapter_error_code == "adapter:id"
     assert paying.adapter_error_code == "adapter:status"
-    assert slashed.adapter_error_code == "adapter:initiated_at"
+    assert slashed.adapter_error_code == "adapter:scheduled_for"
 
 
 def test_fx_truncates_and_leaves_unknown_currencies_unrated(spark):
