@@ -53,29 +53,37 @@ def _mark(at: Column, key: Column) -> Column:
     return F.concat(F.encode(at.cast("string"), "UTF-8"), key)
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Hashes of a line's own segments and of its substrings that may equal those of a line up to ``max_edits`` shorter."""
-    chars, parts, keys = F.char_length(line), max_edits + 1, []
-    for shorter in range(parts):
-        length = chars - shorter
-        size, longer = F.floor(length / parts).cast("int"), length % parts  # the last segments are one longer
-        for i in range(parts):
-            start = size * i + F.greatest(F.lit(0), longer + (i - parts)) + 1
-            width = size + F.when(longer + i >= parts, 1).otherwise(0)
-            for shift in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1):
-                keys.append(F.xxhash64(F.lit(i), length, F.substring(line, start + shift, width)))
-    return F.array(*keys)
+def with_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each line once for every hash of its own segments and of its substrings that may equal those of a line up to ``max_edits`` shorter.
+
+    The places to look at are exploded first and hashed one to a row, which
+    keeps the generated code small enough for the JVM to compile.
+    """
+    parts = max_edits + 1
+    probes = [
+        F.struct(F.lit(part).alias("part"), F.lit(shorter).alias("shorter"), F.lit(shift).alias("shift"))
+        for shorter in range(parts) for part in range(parts)
+        for shift in range(max(-part, shorter - max_edits + part), min(part, shorter + max_edits - part) + 1)
+    ]
+    part, length = F.col("probe.part"), F.col("chars") - F.col("probe.shorter")
+    size, longer = F.floor(length / parts).cast("int"), length % parts  # the last segments are one longer
+    start = size * part + F.greatest(F.lit(0), longer + part - parts) + 1
+    width = size + F.when(longer + part >= parts, 1).otherwise(0)
+    segment = F.xxhash64(part, length, F.substring("line", start + F.col("probe.shift"), width))
+    return (
+        lines.withColumn("chars", F.char_length("line")).select("*", F.explode(F.array(*probes)).alias("probe"))
+        .select(*lines.columns, segment.alias("segment"))
+    )
 
 
 def _similar_to_earlier(lines: DataFrame, max_edits: int) -> DataFrame:
     """Keys of the lines within ``max_edits`` edits of an earlier, different line."""
-    segments = F.explode(segment_keys(F.col("line"), max_edits)).alias("segment")
     shared = write_shared(
-        lines.select(F.xxhash64("key").alias("id"), segments).groupBy("segment")
+        with_segments(lines.select("line", F.xxhash64("key").alias("id")), max_edits).groupBy("segment")
         .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("segment"), "shared-segments",
     )
     members = write_shared(
-        lines.select("place", "key", "line", segments)
+        with_segments(lines, max_edits)
         .join(with_small_side(shared, shared.count()), "segment", "left_semi")
         .groupBy("segment", "key").agg(F.min("place").alias("place"), F.first("line").alias("line")), "meeting-lines",
     )
