@@ -19,8 +19,8 @@ SAMPLE_ROWS = 20_000
 LIST_ROWS, MAX_LISTS = 256, 8192
 #: A vector also joins lists whose centre is up to this factor farther than its nearest one.
 COPY_RATIO, MAX_COPIES = 1.1, 4
-#: A query searches the lists whose centre is up to this factor farther than its nearest one.
-SEARCH_RATIO, MAX_SEARCHED = 1.5, 48
+#: Share of the true neighbours that the searched lists must hold, and the queries this is measured on at most.
+RECALL, TRIED = 0.95, 256
 #: Vectors compared with a list's queries in one group; longer lists are split.
 BLOCK_ROWS = 8192
 
@@ -43,8 +43,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     The search is approximate: a query is compared with all vectors of the posting lists near
     it.  Lists are cut from a sample so that each gets equal shares; vectors near a border are
-    held by several.  A graph over the centres finds the lists of vectors and queries.  Equal
-    vectors are searched as one, of which the ``k + 1`` smallest ids can be results.
+    held by several.  A graph over the centres finds the lists of vectors and queries.  How many
+    lists a query searches depends on the vectors: some queries are compared with all of them,
+    and the rest search as many lists as those would have needed.  Equal vectors are searched
+    as one, of which the ``k + 1`` smallest ids can be results.
     """
     usable = _usable(vectors)
     same = Window.partitionBy("key1", "key2").orderBy("vec_id")
@@ -86,7 +88,8 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         blocks[number] = -(-size // BLOCK_ROWS)
     count = F.get(F.lit(blocks.tolist()), F.col("list"))
     held = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count))
-    asked = queries.mapInArrow(_lists_of(centres, SEARCH_RATIO, MAX_SEARCHED), _placed_schema(queries)).withColumn(
+    searched = _lists_needed(placed, queries, centres, k)
+    asked = queries.mapInArrow(_lists_of(centres, None, searched), _placed_schema(queries)).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
 
     def compare(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -98,10 +101,12 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             part = queries.iloc[start:start + 512]
             q = np.stack(part["embedding"]).astype(float)
             scores = (q @ rows.T) / (np.sqrt((q * q).sum(axis=1))[:, None] * lengths)
-            order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k]
-            parts.append(pd.DataFrame({
-                "query": np.repeat(part["vec_id"].to_numpy(), order.shape[1]), "match": ids[order].ravel(),
-                "score": np.take_along_axis(scores, order, axis=1).ravel()}))
+            least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+            i, j = np.nonzero(scores >= least[:, None])
+            order = np.lexsort((ids[j], -scores[i, j], i))
+            order = order[np.arange(len(i)) - np.searchsorted(i, i) < k]  # i is sorted before and after
+            i, j = i[order], j[order]
+            parts.append(pd.DataFrame({"query": part["vec_id"].to_numpy()[i], "match": ids[j], "score": scores[i, j]}))
         return pd.concat(parts)
 
     matches = held.groupBy("list", "block").cogroup(asked.groupBy("list", "block")).applyInPandas(
@@ -113,6 +118,38 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _lists_needed(placed: DataFrame, queries: DataFrame, centres: Centres, k: int) -> int:
+    """How many of the lists nearest to a query hold ``RECALL`` of the true neighbours, by comparing some queries with all vectors."""
+    tried = queries.orderBy(F.xxhash64("vec_id")).limit(TRIED).toPandas()
+    if tried.empty:
+        return 1
+    units, rows = _units(np.stack(tried["embedding"])), k * MAX_COPIES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [np.empty((len(units), 0), dtype=kind) for kind in (np.float32, np.int64, np.int32)]
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                ids, vectors, lists = batch.slice(start, BLOCK_ROWS).columns
+                scores = units @ _units(np.stack(vectors.to_numpy(zero_copy_only=False))).T
+                fresh = scores, *(np.broadcast_to(x.to_numpy(), scores.shape) for x in (ids, lists))
+                best = [np.hstack(pair) for pair in zip(best, fresh, strict=True)]
+                top = np.argpartition(-best[0], min(rows, best[0].shape[1]) - 1, axis=1)[:, :rows]
+                best = [np.take_along_axis(x, top, axis=1) for x in best]
+        query = np.repeat(np.arange(len(units)), best[0].shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(query), *(pa.array(x.ravel()) for x in best)], names=["query", "score", "match", "list"])
+
+    closest = Window.partitionBy("query").orderBy(F.desc("score"), "match")
+    true = (
+        placed.select("vec_id", "embedding", "list").mapInArrow(run, "query long, score float, match long, list int")
+        .groupBy("query", "match").agg(F.max("score").alias("score"), F.collect_set("list").alias("lists"))
+        .withColumn("place", F.row_number().over(closest)).where(F.col("place") <= k).select("query", "match", "lists").collect()
+    )  # at most k rows for each query tried
+    ranks = np.argsort(np.argsort(-(units @ centres.vectors.T), axis=1), axis=1)
+    ids = tried["vec_id"].to_numpy()
+    needed = sorted(ranks[r["query"], r["lists"]].min() + 1 for r in true if r["match"] != ids[r["query"]])
+    return int(needed[int(np.ceil(RECALL * len(needed))) - 1]) if needed else 1
+
+
 def _fit(vectors: DataFrame) -> Centres:
     """Cut a sample into equal cells; their means are the centres."""
     n = vectors.count()
@@ -167,7 +204,7 @@ def nearest_centres(units: np.ndarray, centres: Centres, count: int) -> tuple[np
         best = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
         value = np.take_along_axis(cosines, best, axis=1)
         value = np.where(np.take_along_axis(visited, best, axis=1), -np.inf, value)
-        chosen = np.argsort(-value, axis=1)[:, :4]
+        chosen = np.argsort(-value, axis=1)[:, :max(4, count // 8)]
         open_ = np.take_along_axis(value, chosen, axis=1) > -np.inf
         if not open_.any():
             break
@@ -186,8 +223,8 @@ def _placed_schema(vectors: DataFrame):
     return vectors.select("vec_id", "embedding", F.lit(0).alias("list")).schema
 
 
-def _lists_of(centres: Centres, ratio: float, most: int):
-    """Repeat each vector for every list whose centre is nearly as close as the nearest."""
+def _lists_of(centres: Centres, ratio: float | None, most: int):
+    """Repeat each vector for its ``most`` nearest lists, or those of them whose centre is up to ``ratio`` times as far as the nearest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +233,8 @@ def _lists_of(centres: Centres, ratio: float, most: int):
                 units = _units(np.stack(part.column(1).to_numpy(zero_copy_only=False)))
                 lists, cosines = nearest_centres(units, centres, most)
                 distance = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-                row, place = np.nonzero(distance <= ratio * distance[:, :1] + 1e-6)
+                near = np.isfinite(cosines) if ratio is None else distance <= ratio * distance[:, :1] + 1e-6
+                row, place = np.nonzero(near)
                 yield pa.RecordBatch.from_arrays(
                     [*(column.take(pa.array(row)) for column in part.columns), pa.array(lists[row, place].astype(np.int32))],
                     names=["vec_id", "embedding", "list"])

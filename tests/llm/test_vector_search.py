@@ -1,6 +1,8 @@
 """Found neighbours against all pairs, and the rules for odd vectors."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def test_recall_on_the_embeddings_table(spark, data_root, size):
     assert hits >= 0.9 * 5 * len(expected), hits / 5 / len(expected)
 
 
+def test_recall_with_many_lists_and_no_clusters(spark, scratch, monkeypatch):
+    """Made-up vectors in all directions: their neighbours are spread over many of the 1,250 lists."""
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 16)
+    rows = np.random.default_rng(5).normal(size=(20_000, 64)).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows)})
+    pq.write_table(table, f"{scratch}/vectors.parquet")
+    expected = _brute(list(enumerate(rows)), range(0, len(rows), 50), 5)
+    found = _found(nearest(spark.read.parquet(f"{scratch}/vectors.parquet"), F.col("vec_id") % 50 == 0))
+    hits = sum(len({i for i, _ in found[q]} & {i for i, _ in expected[q]}) for q in expected)
+    assert hits >= 0.9 * 5 * len(expected), hits / 5 / len(expected)
+
+
 def test_equal_vectors_ties_and_split_lists(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     rng = np.random.default_rng(1)
