@@ -157,8 +157,20 @@ def _band_keys(minima: np.ndarray) -> np.ndarray:
     return mix(mix((rows * _BAND_CODES).sum(axis=2, dtype=np.uint64)) + np.arange(BANDS, dtype=np.uint64))
 
 
+def _scramble(x: np.ndarray) -> np.ndarray:
+    """Scramble 32-bit values one to one."""
+    x = (x ^ (x >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    x = (x ^ (x >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return x ^ (x >> np.uint32(16))
+
+
 def _pack_low_bits(minima: np.ndarray, bits: int) -> np.ndarray:
-    """Bit planes of the low bits, 64 minima to a word: the planes of the first 64, then of the next."""
+    """Bit planes of the low bits, 64 minima to a word: the planes of the first 64, then of the next.
+
+    The minima are scrambled first: their own low bits depend only on those of the shingle,
+    so two shingles would agree under every hash or under none.
+    """
+    minima = _scramble(minima)
     words = [
         np.packbits((minima[:, k:k + 64] >> np.uint32(p) & np.uint32(1)).astype(np.uint8), axis=1).view(np.uint64)
         for k in range(0, minima.shape[1], 64) for p in range(bits)

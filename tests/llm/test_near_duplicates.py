@@ -53,6 +53,22 @@ def test_groups_equal_brute_force(spark):
     assert found == _expected(rows)
 
 
+def test_short_texts_around_an_unlinked_original(spark):
+    """Made-up texts of 8 words, each with a copy that lacks the first; all resemble an original that links none."""
+    texts = []
+    for group in range(8):
+        words = [f"g{group}w{k}" for k in range(9)]
+        texts.append(" ".join(words))
+        for k in range(12):
+            changed = [*words[:7], f"g{group}x{k}"]
+            texts += [" ".join(changed), " ".join(changed[1:])]
+    random.Random(4).shuffle(texts)
+    rows = [(k, t, None) for k, t in enumerate(texts)]
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+             for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == _expected(rows)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = _corpus()
     kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA))
