@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycanon.llm.decontamination import without_contaminated
-from paycanon.llm.line_dedup import drop_repeated_lines
+from paycanon.llm.line_dedup import drop_repeated_lines, without_equal_texts
 from paycanon.llm.near_duplicates import keep_one_of_each
 from paycanon.llm.quality import keep_good
 from paycanon.llm.queries import pack
@@ -24,8 +24,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents of which nothing is left."""
-    found = drop_repeated_lines(docs).where("removed_lines = 0 OR trim(text) <> ''")
+    """Remove exact copies as a whole, then repeated lines and the documents of which nothing is left."""
+    found = drop_repeated_lines(without_equal_texts(docs)).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     changed = F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from paycanon.llm.tables import with_small_side, write_shared
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 40, min_equal_chars: int = 12) -> DataFrame:
     """Remove from each text the lines that repeat an earlier line, leaving its first occurrence.
 
     ``documents`` needs ``doc_id`` and ``text``; all columns are returned, with
     ``removed_lines`` added (an existing column of that name is replaced).  Lines end at
     line feeds and are ordered by ``doc_id``, then by place.  A line repeats an earlier one
     if it takes at most ``max_edits`` inserted, deleted or replaced characters to make them
-    equal.  Lines under ``min_chars`` characters are kept: they recur by chance.  Null and
-    empty texts stay as they are; rows without a ``doc_id`` take no part; rows with the same
+    equal.  Lines under ``min_chars`` characters repeat only equal ones, as a few edits can
+    make another line of them; those under ``min_equal_chars``, a word or two, are kept: they
+    recur by chance.  Null and empty texts stay as they are; rows without a ``doc_id`` take no part; rows with the same
     ``doc_id`` and text are treated alike.  A text whose lines all go becomes empty.
 
     Of two lines within ``max_edits`` edits, the longer contains at least one of the
@@ -30,12 +31,12 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
         raise ValueError("lines must be long enough to be cut into max_edits + 1 segments")
     lines = (
         documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.char_length("line") >= min_chars)
+        .where(F.char_length("line") >= min(min_equal_chars, min_chars)).where(F.col("line").rlike(r"\S"))
         .select(F.struct("doc_id", "at").alias("place"), "line", F.unhex(F.md5("line")).alias("key"))
     )
     places = write_shared(lines.select("place.doc_id", "place.at", "key"), "line-places")
     repeated = places.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    similar = _similar_to_earlier(lines, max_edits)
+    similar = _similar_to_earlier(lines.where(F.char_length("line") >= min_chars), max_edits)
     marked = repeated.join(similar.withColumn("similar", F.lit(True)), "key", "full_outer").select("key", "first", "similar")
     removed = write_shared(
         places.join(marked, "key").where("similar OR first <> struct(doc_id, at)")
@@ -48,6 +49,16 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
         *columns, F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
 
 
+def without_equal_texts(documents: DataFrame) -> DataFrame:
+    """``documents`` without those whose text equals that of one with a smaller ``doc_id``; null texts equal none."""
+    keyed = write_shared(documents.where("text IS NOT NULL").select("doc_id", F.unhex(F.md5("text")).alias("key")), "text-keys")
+    repeated = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = write_shared(keyed.join(repeated, "key").where("doc_id > first").select("doc_id", "key"), "equal-texts").distinct()
+    x, y = documents.alias("x"), with_small_side(copies, copies.count()).alias("y")
+    same = (F.col("x.doc_id") == F.col("y.doc_id")) & (F.unhex(F.md5("x.text")) == F.col("y.key"))
+    return x.join(y, same, "left_anti").select(documents.columns)
+
+
 def _mark(at: Column, key: Column) -> Column:
     """A line's number with the digest of its text."""
     return F.concat(F.encode(at.cast("string"), "UTF-8"), key)

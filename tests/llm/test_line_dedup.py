@@ -2,7 +2,7 @@
 
 import random
 
-from paycanon.llm.line_dedup import drop_repeated_lines
+from paycanon.llm.line_dedup import drop_repeated_lines, without_equal_texts
 
 SCHEMA = "doc_id long, text string, removed string, key int"
 
@@ -55,6 +55,21 @@ def test_removes_what_brute_force_finds(spark):
     assert got == expected
 
 
+def test_equal_short_lines_go_but_not_near_ones_or_single_words(spark):
+    """Made-up texts with a common closing line."""
+    rows = [(1, "All rights reserved.\nAnd.", "", 0), (2, "And.\nAll rights reserved.\nnew", "", 0), (3, "All rights reserved!\n" + " " * 20, "", 0), (4, " " * 20, "", 0)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == {
+        1: (rows[0][1], 0), 2: ("And.\nnew", 1), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
+def test_copies_of_whole_texts_go(spark):
+    rows = [(3, "And.\nThe.", "", 0), (1, "And.\nThe.", "", 0), (2, "And.", "", 0), (4, None, "", 0), (5, None, "", 0), (None, "And.", "", 0)]
+    found = without_equal_texts(spark.createDataFrame(rows, "doc_id long, text string, n_chars string, key int"))
+    assert found.columns == ["doc_id", "text", "n_chars", "key"]
+    assert sorted((r.doc_id or 0, r.key) for r in found.collect()) == [(0, 0), (1, 0), (2, 0), (4, 0), (5, 0)]
+
+
 def test_no_rows_null_ids_and_repeated_rows(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     line = "a line that is long enough to be compared"
