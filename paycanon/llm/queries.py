@@ -13,6 +13,7 @@ from paycanon.llm.line_dedup import drop_repeated_lines
 from paycanon.llm.near_duplicates import near_duplicates
 from paycanon.llm.packing import pack_sequences, token_lengths
 from paycanon.llm.quality import score_quality
+from paycanon.llm.tables import write_shared
 from paycanon.llm.token_counts import count_tokens
 from paycanon.llm.token_planes import read_token_planes, write_token_planes
 from paycanon.llm.vector_search import nearest
@@ -72,16 +73,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
-def pack(documents: DataFrame) -> DataFrame:
-    """Documents in training sequences; those of one source or with equal texts are kept apart."""
+def pack(documents: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Documents in training sequences; those of one source or with equal texts are kept apart.
+
+    ``groups`` has one ``group`` for a ``doc_id``; documents of one group are kept apart too.
+    """
     sized = token_lengths(
         documents.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text"), tokenizer_file("word_bpe_49k.json"))
+    if groups is not None:
+        sized = sized.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("group", "cluster")).drop("group")
     return pack_sequences(sized, SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return pack(_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in the training sequences; near-duplicates are kept apart."""
+    documents = _table(spark, data_dir, "documents")
+    found = near_duplicates(documents).where("n_shingles > 0").groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    return pack(documents, write_shared(found, "groups"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

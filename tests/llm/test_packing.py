@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from paycanon.llm import packing
 from paycanon.llm.packing import best_fit, pack_sequences, token_lengths
+from paycanon.llm.queries import packed_documents
 
 
 def test_every_token_is_placed_once_and_conflicts_stay_apart(spark, monkeypatch):
@@ -34,6 +35,15 @@ def test_every_token_is_placed_once_and_conflicts_stay_apart(spark, monkeypatch)
             assert len(values) == len(set(values))
 
 
+def test_near_copies_from_different_sources_stay_apart(spark, scratch):
+    """Made-up texts that differ in their last word."""
+    words = " ".join(f"w{k}" for k in range(40))
+    rows = [(k, f"{words} end{k}", f"source{k}") for k in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    where = {p.doc_id: p.sequence_id for p in packed_documents(spark, scratch).collect()}
+    assert len(where) == len(set(where.values())) == 12
+
+
 def test_search_goes_on_to_the_tightest_compatible_sequence():
     rows = [(1, 70, [7]), (2, 60, [8]), (3, 50, [9]), (4, 30, [7])]
     placed, sequences = best_fit(rows, 100)
