@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paycanon.llm.byte_bpe import decode_texts, encode_texts
 from paycanon.llm.decontamination import contamination
 from paycanon.llm.line_dedup import drop_repeated_lines
 from paycanon.llm.near_duplicates import near_duplicates
@@ -63,6 +64,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def byte_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents by byte-level BPE and decode the ids; digests of both show that nothing is lost."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_texts(encode_texts(_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
     return near_duplicates(_table(spark, data_dir, "documents"))
