@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paycanon.llm.byte_bpe import decode_texts, encode_texts
 from paycanon.llm.decontamination import contamination
+from paycanon.llm.lexical_search import rank_documents
 from paycanon.llm.line_dedup import drop_repeated_lines
 from paycanon.llm.near_duplicates import near_duplicates
 from paycanon.llm.packing import pack_sequences, token_lengths
@@ -93,6 +94,11 @@ def pack(documents: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     return pack_sequences(sized, SEQUENCE_TOKENS)
 
 
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences; near-duplicates are kept apart."""
     documents = _table(spark, data_dir, "documents")
