@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paycanon.llm.merge_transducer import transducer
+from paycanon.llm.word_arrays import slices
 
 #: How texts are cut before encoding: contractions, then words, numbers and marks with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of a text held at a time.
-PIECES = 200_000
-#: Encoded pieces kept by one worker (about 40 MB), and the longest of these in characters.
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 250_000, 40
+#: Encoded pieces kept by one worker (about 60 MB), and the longest of these in characters.
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 300_000, 40
 
 
 def encode_texts(documents: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -44,20 +41,26 @@ def decode_texts(encoded: DataFrame, ranks: str) -> DataFrame:
     return encoded.drop("text").mapInArrow(_decoder(ranks), f"{schema}, text string")
 
 
-class _Pieces(dict):
-    """The ids of pieces as bytes, encoded when first asked for."""
+class _Pieces:
+    """The ids of pieces; new ones are encoded together."""
 
     def __init__(self, ranks: str):
-        super().__init__()
-        self._encode = transducer(ranks).encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self._encode(piece.encode())).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self._encode_all = transducer(ranks).encode_all
+        self._ids: dict[str, bytes] = {}
+
+    def of_texts(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its pieces."""
+        known = self._ids
+        new = list({p for pieces in texts for p in pieces if p not in known})
+        known.update(zip(new, self._encode_all([p.encode() for p in new])))
+        found = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+        if len(known) > REMEMBERED_PIECES:
+            known.clear()
+        else:
+            for p in new:
+                if len(p) > REMEMBERED_LENGTH:
+                    del known[p]
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -67,18 +70,14 @@ def _pieces(ranks: str) -> _Pieces:
 
 def _encoder(ranks: str, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, ids_of = regex.compile(pattern), _pieces(ranks).__getitem__
+        split, ids_of = regex.compile(pattern).findall, _pieces(ranks).of_texts
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                text = text.as_py()
-                if len(text) <= PIECES:
-                    found.append(b"".join(map(ids_of, split.findall(text))))
-                else:
-                    found.append(b"".join(b"".join(ids_of(m[0]) for m in some) for some in batched(split.finditer(text), PIECES)))
-            counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(found, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+            for start, end in slices(batch.column("text")):
+                some = batch.slice(start, end - start)
+                found = ids_of([split(text) for text in some.column("text").to_pylist()])
+                counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("doc_id"), pa.array(counts), pa.array(found, pa.binary())], names=["doc_id", "n_tokens", "ids"])
 
     return run
 
@@ -87,7 +86,9 @@ def _decoder(ranks: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = transducer(ranks).decode
         for batch in batches:
-            texts = ["".join(decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+            for start, end in slices(batch.column("ids")):
+                some = batch.slice(start, end - start)
+                texts = ["".join(decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in some.column("ids")]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], names=[*some.schema.names, "text"])
 
     return run

@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paycanon.llm import byte_bpe, merge_transducer
+from paycanon.llm import merge_transducer
 from paycanon.llm.byte_bpe import SPLIT_PATTERN, decode_texts, encode_texts
 from paycanon.llm.merge_transducer import MergeTransducer, transducer
 
@@ -25,11 +25,15 @@ def _library(path):
 def test_pieces_of_any_bytes(path, monkeypatch):
     monkeypatch.setattr(merge_transducer, "MOST_STATES", 5_000)  # so that it starts afresh now and then
     own, library, rng = MergeTransducer(transducer(path).ranks), _library(path), random.Random(5)
-    tokens = list(own.ranks)
+    tokens, pieces = list(own.ranks), []
     for k in range(20_000):
         few = rng.choice([b"aetn- \xc3\xa9", b"\xe3\x81\x84\x82=", bytes(range(256))])
         piece = b"".join(rng.choices(tokens, k=rng.randint(1, 6))) if k % 2 else bytes(rng.choices(few, k=rng.randint(1, 40)))
-        assert own.encode(piece) == library._encode_single_piece(piece), piece
+        pieces.append(piece)
+    for some in range(0, len(pieces), 1_000):
+        ids = own.encode_all(pieces[some:some + 1_000])
+        for piece, found in zip(pieces[some:], ids):
+            assert np.frombuffer(found, "<u4").tolist() == own.encode(piece) == library._encode_single_piece(piece), piece
     for piece in (b"x" * 70_000, b"-=" * 40_000, "日本語".encode() * 20_000):
         assert own.encode(piece) == library._encode_single_piece(piece)
 
@@ -46,8 +50,7 @@ def test_text_comes_back_whatever_the_chunks(text, chunk):
         merge_transducer.CHUNK_IDS = whole
 
 
-def test_documents(spark, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "PIECES", 1_000)
+def test_documents(spark):
     rng = random.Random(2)
     texts = [None, "", " ", "it's  12'34\r\n\n x ", "<|endoftext|>", "a\x1cb\x85c　d᠎​", "👩‍👩‍👧 é ñandú", "word " * 5_000, "x" * 30_000,
              *("".join(rng.choices("abé '\n\t1.Σ日", k=rng.randint(0, 200))) for _ in range(300))]
