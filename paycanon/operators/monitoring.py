@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import as_date, as_instant, epoch_seconds, utc_midnight
+from ..sources.store import written_once
 from .analytics import SETTLED, usd, usd_sum_or_zero
 
 # Health thresholds: quarantine rate target and critical level (percent),
@@ -289,12 +290,14 @@ def open_authorizations(ev: DataFrame, limit: int = 20) -> DataFrame:
     A reversal does not close an authorization.  Capture ids are made
     distinct before the anti-join, so a busy payment is combined per task.
     Returns the newest ``limit`` open auths and the count of all of them.
+    The open auths are written to the shared work folder once, as six narrow
+    columns, so that the count and the newest come from a single anti-join.
     """
-    open_auths = _open_auths(ev)
-    order = [F.col("initiated_at").desc(), F.col("correlation_id"), F.col("customer_id"),
-             F.col("amount_minor")]
     cols = ["initiated_at", "customer_id", "counterparty_name", "amount_minor", "currency",
             "correlation_id"]
+    open_auths = written_once(_open_auths(ev).select(*cols), "open-authorizations")
+    order = [F.col("initiated_at").desc(), F.col("correlation_id"), F.col("customer_id"),
+             F.col("amount_minor")]
     return _top_with_total(open_auths, order, cols, "open_total", limit)
 
 

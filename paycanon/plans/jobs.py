@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from ..operators.contracts import check_contract, route_rows, split_quarantine
 from ..operators.fx import convert_to_usd
 from ..operators.migration import upgrade_legacy
 from ..sources.feeds import spread
-from ..sources.store import write_canonical, write_migrated, write_quarantine
+from ..sources.store import scan_canonical, scan_quarantine, write_canonical, write_migrated, write_quarantine
 
 REPORT_SCHEMA = "squad string, input_rows bigint, valid_rows bigint, quarantined_rows bigint"
 
@@ -50,31 +49,31 @@ def ingest(feeds: Mapping[str, DataFrame], rates: DataFrame, store_root: str,
 
     The canonical store at ``store_root`` is replaced as a whole; this run's
     rejects are written under ``quarantine_root`` next to earlier runs.
-    A bad row never fails the run.  The routed rows are persisted once so
-    the feeds are read a single time for both outputs and the report.
-    Returns one row per squad with input: input_rows, valid_rows and
-    quarantined_rows, which always add up.
+    A bad row never fails the run.  Each output is mapped from the feeds on its
+    own, so no wide row is kept between them and a lost executor costs only its
+    own tasks.  Returns one row per squad with input: input_rows, valid_rows and
+    quarantined_rows, which always add up; they are counted in what was written.
     """
     spark = next(iter(feeds.values())).sparkSession
-    routed = validated_rows(feeds, rates, ingested_at, adapters)
-    routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events, rejects = split_quarantine(routed, run_label(ingested_at))
-        write_canonical(events, store_root)
-        write_quarantine(rejects, quarantine_root, run_label(ingested_at))
-        counts = (
-            routed.groupBy(F.col("source_squad").alias("squad"))
-            .agg(
-                F.count(F.lit(1)).alias("input_rows"),
-                F.count_if(F.col("error_stage").isNull()).alias("valid_rows"),
-                F.count_if(F.col("error_stage").isNotNull()).alias("quarantined_rows"),
-            )
-            .collect()
-        )
-    finally:
-        routed.unpersist()
+    label = run_label(ingested_at)
+    events, rejects = split_quarantine(validated_rows(feeds, rates, ingested_at, adapters), label)
+    write_canonical(events, store_root)
+    write_quarantine(rejects, quarantine_root, label)
+    return count_stored(scan_canonical(spark, store_root),
+                        scan_quarantine(spark, quarantine_root).where(F.col("run_ts") == label))
+
+
+def count_stored(events: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The run report, counted now: per squad the rows of both, those stored and those set aside."""
+    counts = (
+        events.select(F.col("source_squad").alias("squad"), F.lit(1).alias("valid"))
+        .unionByName(rejects.select("squad", F.lit(0).alias("valid")))
+        .groupBy("squad")
+        .agg(F.count(F.lit(1)), F.count_if(F.col("valid") == 1), F.count_if(F.col("valid") == 0))
+        .collect()
+    )
     # One row per registered feed at most, so the report is tiny.
-    return spark.createDataFrame([tuple(r) for r in counts], REPORT_SCHEMA).orderBy("squad")
+    return events.sparkSession.createDataFrame([tuple(r) for r in counts], REPORT_SCHEMA).orderBy("squad")
 
 
 class MigrationRefused(RuntimeError):

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import csv
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -37,42 +38,48 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def scan_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def scan_raw_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Headered CSV exports, one file or a folder of them, as text columns; empty fields are null, quoted or not.
 
     Every file is bound by its own header, so files may differ in column order
     and one may lack a column, which is then null.  No type inference; doubled
-    quotes inside quoted fields.  With ``multi_line`` a quoted field may hold line
-    breaks, but each file is read by one task; exports without such fields are
-    read in parallel if it is off.
+    quotes inside quoted fields.  A file in which a quoted field holds a line
+    break is read by one task, any other is split over tasks.  One pass over the
+    plain lines finds the headers and these files; ``multi_line`` states for all
+    files whether they hold such fields.
     """
-    files = spark.read.text(path).inputFiles()
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in files:
-        header = _header(spark, file)
-        if header:
-            by_header.setdefault(header, []).append(file)
-    if not by_header:
+    by_kind: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for uri, header, broken_header, broken in _csv_files(spark, path):
+        file = unquote(uri)
+        if broken_header:
+            header = spark.read.option("multiLine", "true").option("escape", '"').csv(file).first()
+        else:
+            header = next(csv.reader([header]))
+        names = tuple(name or "" for name in header)
+        by_kind.setdefault((names, broken if multi_line is None else multi_line), []).append(file)
+    if not by_kind:
         raise ValueError(f"no CSV file with a header under {path}")
     parts = [
-        spark.read.schema(S.text_schema(header)).option("header", "true").option("escape", '"')
-        .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE").csv(same)
-        for header, same in by_header.items()
+        spark.read.schema(S.text_schema([name.removeprefix("\ufeff") for name in header])).option("header", "true")
+        .option("escape", '"').option("multiLine", str(whole).lower()).option("mode", "PERMISSIVE").csv(same)
+        for (header, whole), same in by_kind.items()
     ]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
-def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    """The column names in a file's first line; none for an empty file."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
-    try:
-        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
-    return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
+def _csv_files(spark: SparkSession, path: str) -> list[Row]:
+    """Each file that is not empty: its path, its first line, and whether this line, or any, ends inside a quoted field."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), place.alias("place"), "value",
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("odd"))
+    # A field that spans lines leaves an odd number of quotes on the first of them.
+    return (
+        lines.groupBy("file")
+        .agg(F.min_by("value", "place"), F.min_by("odd", "place"), F.bool_or("odd"))
+        .orderBy("file").collect()
+    )
 
 
 def scan_feed_table(spark: SparkSession, path: str) -> DataFrame:

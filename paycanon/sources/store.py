@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas as S
+from ..session import shared_work_dir
 
 # Rows per output file; keeps files of a very large day bounded.
 MAX_RECORDS_PER_FILE = 2_000_000
@@ -38,6 +40,14 @@ def _micros_timestamps(spark: SparkSession):
             spark.conf.set(key, before)
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a finished table in the shared work folder, for results that several steps read."""
+    folder = f"{shared_work_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    with _micros_timestamps(df.sparkSession):
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     """The 27 canonical columns plus the UTC date of event_timestamp."""
     return events.select(*S.CANONICAL_COLUMNS, F.to_date("event_timestamp").alias("event_date"))

@@ -56,6 +56,19 @@ def test_csv_files_are_bound_by_their_own_headers(spark, scratch):
         assert [tuple(r) for r in rows] == [("1", "5.00", "AED"), ("2", "6,00", None), ("3", "7.00", "USD"), ("4", None, None)]
 
 
+def test_csv_fields_and_headers_with_line_breaks(spark, scratch):
+    folder = os.path.join(scratch, "two words")
+    os.mkdir(folder)
+    for name, text in {"plain.csv": "id,memo\n1,one\n", "broken.csv": 'memo,id\n"two\nlines, ""quoted""",2\n',
+                       "header.csv": 'id,"me\nmo"\n3,three\n'}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    rows = scan_raw_csv(spark, folder)
+    assert sorted(map(tuple, rows.select("id", "memo", "`me\nmo`").collect())) == [
+        ("1", "one", None), ("2", 'two\nlines, "quoted"', None), ("3", None, "three")]
+    assert scan_raw_csv(spark, os.path.join(folder, "plain.csv")).count() == 1
+
+
 def test_rerun_leaves_no_stale_rejects(spark, scratch):
     def rejects(run, *squads):
         columns = "run_ts string, squad string, raw string, error string, error_stage string, error_codes array<string>"
