@@ -29,6 +29,7 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
     """
     if min_chars < 3 * (max_edits + 1):
         raise ValueError("lines must be long enough to be cut into max_edits + 1 segments")
+    marks = "".join(["marks", *documents.columns])  # longer than any column's name
     lines = (
         documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .where(F.char_length("line") >= min(min_equal_chars, min_chars)).where(F.col("line").rlike(r"\S"))
@@ -40,13 +41,13 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
     marked = repeated.join(similar.withColumn("similar", F.lit(True)), "key", "full_outer").select("key", "first", "similar")
     removed = write_shared(
         places.join(marked, "key").where("similar OR first <> struct(doc_id, at)")
-        .groupBy("doc_id").agg(F.collect_set(_mark(F.col("at"), F.col("key"))).alias("removed")), "removed-lines",
+        .groupBy("doc_id").agg(F.collect_set(_mark(F.col("at"), F.col("key"))).alias(marks)), "removed-lines",
     )
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed", _mark(at, F.unhex(F.md5(line)))))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(marks, _mark(at, F.unhex(F.md5(line)))))
+    text = F.when(F.col(marks).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "removed_lines"]
-    return documents.drop("removed", "removed_lines").join(with_small_side(removed, removed.count()), "doc_id", "left").select(
-        *columns, F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+    return documents.drop("removed_lines").join(with_small_side(removed, removed.count()), "doc_id", "left").select(
+        *columns, F.coalesce(F.size(marks), F.lit(0)).alias("removed_lines"))
 
 
 def without_equal_texts(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ class Sketch(NamedTuple):
 
 #: Every text has a short sketch; only those in buckets of several components get a long one.
 SHORT, LONG = Sketch(256, 4), Sketch(2048, 1)
+#: Long sketches made at a time; each takes some 40 KB while it is made.
+LONG_AT_ONCE = 256
 #: Pairs are confirmed on full sets if their estimate is at most this many standard errors below the threshold.
 STANDARD_ERRORS = 4.25
 
@@ -133,12 +136,15 @@ def _long_sketches(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1), width))
-            minima = np.array([_minima(s, LONG.minima) for s in sets], dtype=np.uint32).reshape(-1, LONG.minima)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), _as_lists(_pack_low_bits(minima, LONG.bits))],
-                names=["doc_id", "n_shingles", "sketch"],
-            )
+            done = 0
+            for sets in batched(shingle_sets(batch.column(1), width), LONG_AT_ONCE):
+                minima = np.array([_minima(s, LONG.minima) for s in sets], dtype=np.uint32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(done, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                     _as_lists(_pack_low_bits(minima, LONG.bits))],
+                    names=["doc_id", "n_shingles", "sketch"],
+                )
+                done += len(sets)
 
     return run
 

@@ -77,3 +77,10 @@ def test_no_rows_null_ids_and_repeated_rows(spark):
     found = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.text, r.removed_lines) for r in found) == [
         (0, line, 0), (0, line, 0), (1, line, 0), (1, line, 0), (2, "x", 1)]
+
+
+def test_columns_keep_their_values(spark):
+    line = "a line that is long enough to be compared with others"
+    rows = [(1, line, "own", "mark"), (2, f"{line}\nnew", "own", "mark")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed string, marks string")).orderBy("doc_id")
+    assert [tuple(r) for r in found.collect()] == [(1, line, "own", "mark", 0), (2, "new", "own", "mark", 1)]
