@@ -72,6 +72,16 @@ def test_replay_stores_what_passes_now_and_only_once(spark, scratch, store):
     assert scan_canonical(spark, store).where(F.col("raw_payload") == json.dumps(again)).count() == 1
 
 
+def test_plans_do_not_show_the_token_secret(spark):
+    secret = b"made up for this test"
+    df = spark.range(3).select(keyed_token(F.col("id").cast("string"), secret).alias("t"))
+    df.collect()
+    plan = df._jdf.queryExecution().toString()
+    for pad in (0, 0x36, 0x5C):
+        masked = bytes(k ^ pad for k in secret)
+        assert masked not in plan.encode() and masked.hex() not in plan.lower()
+
+
 def test_tokens_are_keyed_digests_and_hide_accounts(spark):
     values = ["", "CUST-1", "é" * 50, None]
     for secret in (b"short", b"long" * 40):
