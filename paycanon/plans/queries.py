@@ -32,6 +32,7 @@ from ..functions.text import strip_ws
 from ..functions.timestamps import date_at_midnight_utc, iso_instant, wall_time_to_utc
 from ..operators import analytics as A
 from ..operators import monitoring as M
+from ..operators import trends as T
 from ..operators.adapters import adapt_bills, adapt_cards, adapt_transfers
 from ..operators.contracts import fenced_where
 from ..operators.contracts import check_legacy_contract as legacy_contract
@@ -691,3 +692,20 @@ def ingest_exports(spark: SparkSession, exports: Mapping[str, str], fx_rates: Da
     return report.join(stored, "squad", "left").select(
         "squad", "input_rows", "valid_rows", "quarantined_rows",
         F.coalesce("amount", F.lit(0)).alias("stored_amount_minor"), F.coalesce("found", F.lit(0)).alias("customers"))
+
+
+# ----------------------------------------------------------------- trends ----
+
+def card_velocity(spark, data_dir):
+    """Card attempts with how often and for how much the customer tried in the day before each."""
+    return T.card_velocity(events(spark, data_dir))
+
+
+def vocabulary_drift(spark, data_dir):
+    """Weekly shifts in the statuses, event types and currencies of each squad."""
+    return T.vocabulary_drift(events(spark, data_dir))
+
+
+def quarantine_spikes(spark, data_dir):
+    """Run dates on which a squad had unusually many rows rejected."""
+    return T.quarantine_spikes(all_quarantine(spark, data_dir))
