@@ -30,6 +30,7 @@ from ..functions import keys
 from ..functions.amounts import split_money, text_to_minor
 from ..functions.text import strip_ws
 from ..functions.timestamps import date_at_midnight_utc, iso_instant, wall_time_to_utc
+from ..operators import activity
 from ..operators import analytics as A
 from ..operators import monitoring as M
 from ..operators import trends as T
@@ -40,6 +41,7 @@ from ..operators.migration import upgrade_legacy as upgrade
 from ..operators.upkeep import compare_digests, row_digests, without_personal_data
 from ..session import ensure_session_settings, shared_work_dir
 from ..sources.feeds import scan_feed_table, scan_legacy, scan_rates, scan_raw_csv, spread
+from ..sources.intermediate import write_shared
 from ..sources.store import scan_canonical, scan_quarantine, write_canonical
 from ..streaming.ingest import (
     FeedFiles,
@@ -51,6 +53,7 @@ from ..streaming.ingest import (
     table_files,
     valid_event_stream,
 )
+from ..streaming.outcomes import authorization_outcomes, start_authorization_outcomes
 from ..streaming.views import (
     daily_volume_view,
     open_authorizations_view,
@@ -581,6 +584,15 @@ def stream_open_authorizations(spark, data_dir):
     return open_authorizations_view(spark, f"{root}/open_authorizations")
 
 
+def stream_authorization_outcomes(spark, data_dir):
+    """What became of each card authorization, followed on the card stream until capture or expiry."""
+    root = _stream_root(spark)
+    cards = valid_event_stream(routed_stream(_feed_streams(spark, data_dir, ["cards"]), rates(spark, data_dir),
+                                             INGESTED_AT, spread_partitions=_cores(spark)))
+    run_until_caught_up(start_authorization_outcomes(cards, f"{root}/outcomes", f"{root}/checkpoints/outcomes"))
+    return authorization_outcomes(spark, f"{root}/outcomes", INGESTED_AT)
+
+
 def quarantine_reasons(spark, data_dir):
     """This run's rejected rows per squad, stage and error code."""
     return M.quarantine_reasons(run_quarantine(spark, data_dir))
@@ -709,3 +721,9 @@ def vocabulary_drift(spark, data_dir):
 def quarantine_spikes(spark, data_dir):
     """Run dates on which a squad had unusually many rows rejected."""
     return T.quarantine_spikes(all_quarantine(spark, data_dir))
+
+
+def active_customers(spark, data_dir):
+    """Daily, weekly and monthly active customers, answered from stored daily summaries."""
+    stored = write_shared(activity.summarize_customers(events(spark, data_dir)), "daily-customers")
+    return activity.active_customers(stored)

@@ -29,15 +29,21 @@ def _merge(ctes: list[tuple[str, str]], text: str) -> str:
     if not ctes:
         return text
     head = ",\n".join(f"{n} AS (\n{body}\n)" for n, body in ctes)
-    if text[:4].upper() == "WITH":
-        return f"WITH {head},\n{text[4:].lstrip()}"
+    for start in ("WITH RECURSIVE", "WITH"):
+        if text.startswith(start):
+            return f"{start} {head},\n{text[len(start):].lstrip()}"
     return f"WITH {head}\n{text}"
 
 
 def statement(name: str) -> str:
     """The complete DuckDB statement for ``name``."""
-    text = _body(SQL_DIR / f"{name}.sql")
-    uses_canonical = name != CANONICAL and CANONICAL in text
+    return complete(_body(SQL_DIR / f"{name}.sql"), name != CANONICAL)
+
+
+def complete(text: str, may_use_canonical: bool = True) -> str:
+    """``text`` with the shared statements that it refers to."""
+    text = text.strip()
+    uses_canonical = may_use_canonical and CANONICAL in text
     uses_adapted = uses_canonical or ADAPTED in text
     ctes = []
     if uses_adapted:

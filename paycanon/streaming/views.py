@@ -35,14 +35,19 @@ def _start(updates: DataFrame, folder: str, checkpoint: str, available_now: bool
     return writer.start()
 
 
-def current_state(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest row of every key across the written batches."""
+def stored_updates(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows of the written batches, with their batch id; none before the first batch."""
     try:
-        updates = spark.read.parquet(folder)
+        return spark.read.parquet(folder)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+
+
+def current_state(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest row of every key across the written batches."""
+    updates = stored_updates(spark, folder, schema)
     latest = F.max(BATCH).over(Window.partitionBy(*keys))
     return updates.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop(
         "_latest", BATCH)

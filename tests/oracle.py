@@ -18,12 +18,12 @@ def oracle_sql(name: str) -> str:
     return statement(name)
 
 
-def run_oracle(data_dir: str, name: str):
+def run_oracle(data_dir: str, name: str, sql: str | None = None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    rel = con.sql(oracle_sql(name))
+    rel = con.sql(sql or oracle_sql(name))
     return rel.columns, rel.fetchall()
 
 
@@ -54,8 +54,8 @@ def rows_of(columns, rows):
     return Counter(tuple(_norm(c, v) for c, v in zip(columns, r)) for r in rows)
 
 
-def assert_same(spark_df, data_dir: str, name: str, ordered: bool = False):
-    o_cols, o_rows = run_oracle(data_dir, name)
+def assert_same(spark_df, data_dir: str, name: str, ordered: bool = False, sql: str | None = None):
+    o_cols, o_rows = run_oracle(data_dir, name, sql)
     s_cols = spark_df.columns
     assert [c.lower() for c in s_cols] == [c.lower() for c in o_cols], (s_cols, o_cols)
     s_rows = [tuple(r) for r in spark_df.collect()]
