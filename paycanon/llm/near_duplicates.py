@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paycanon.llm.components import connected_components
+from paycanon.operators.components import connected_components
 from paycanon.llm.tables import with_small_side, write_shared
 from paycanon.llm.word_arrays import mix, shingle_sets
 

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycanon.llm.encoders import wordwise_encoder
+from paycanon.llm.encoders import ENCODED_BYTES, wordwise_encoder
 from paycanon.llm.word_arrays import slices
 
 #: Documents packed together; more fill sequences slightly better and take longer.
@@ -28,8 +28,8 @@ def token_lengths(documents: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = batch.column(len(others)), []
-            for start, end in slices(texts):
-                counts += (wordwise_encoder(tokenizer).encode(texts.slice(start, end - start).to_pylist())[1] + 1).tolist()
+            for start, end in slices(texts, ENCODED_BYTES):
+                counts += (wordwise_encoder(tokenizer).encode(texts.slice(start, end - start))[1] + 1).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())], names=[*others, "n_tokens"])
 
     return documents.mapInArrow(run, documents.select(*others, F.lit(0).cast("long").alias("n_tokens")).schema)
@@ -55,7 +55,7 @@ def pack_sequences(lengths: DataFrame, capacity: int, apart: Sequence[str] = ("s
     return (
         lengths.select("doc_id", F.greatest(F.coalesce("n_tokens", F.lit(0)), F.lit(0)).cast("long").alias("n_tokens"),
                        F.array_compact(F.array(*keys)).cast("array<long>").alias("keys"))
-        .repartition(partitions)
+        .repartition(partitions).sortWithinPartitions("doc_id", "n_tokens")  # reruns then pack alike
         .mapInArrow(_packer(capacity), "doc_id long, piece int, sequence_id long, start int, length int")
     )
 

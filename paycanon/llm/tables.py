@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycanon.session import shared_work_dir
+from paycanon.sources.intermediate import write_shared
+
+__all__ = ["BROADCAST_ROWS", "with_small_side", "write_shared"]
 
 #: Most rows of a few fixed-width columns that are sent to every executor (tens of MB).
 BROADCAST_ROWS = 500_000
 
 
-def write_shared(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to the session's shared folder and read it back.
-
-    Later steps then read a finished table: a lost executor costs no
-    recomputation of what led to it, and the plan starts anew.
-    """
-    folder = f"{shared_work_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def with_small_side(df: DataFrame, rows: int) -> DataFrame:
     """Mark the narrow table ``df`` for broadcast if its counted ``rows`` are few.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from paycanon.llm.encoders import wordwise_encoder
+from paycanon.llm.encoders import ENCODED_BYTES, wordwise_encoder
 from paycanon.llm.word_arrays import slices
 
 #: Ids transposed and compressed together.
@@ -98,8 +98,8 @@ def _packer(tokenizer: str, end_id: int, planes: int):
             return pa.RecordBatch.from_arrays([pa.array([v], type=t) for v, t in zip(row.values(), kinds)], names=list(row))
 
         for batch in batches:
-            for start, end in slices(batch.column(1)):
-                ids, counts = encoder.encode(batch.column(1).slice(start, end - start).to_pylist())
+            for start, end in slices(batch.column(1), ENCODED_BYTES):
+                ids, counts = encoder.encode(batch.column(1).slice(start, end - start))
                 parts.append(np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32))
                 sizes.append(counts + 1)
                 doc_ids += batch.column(0).slice(start, end - start).to_pylist()

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paycanon.llm.components import connected_components
+from paycanon.operators.components import connected_components
 from paycanon.llm.tables import write_shared
 
 

@@ -36,12 +36,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``SLICE_BYTES`` of text each; a longer text stands alone."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text each; a longer text stands alone."""
     sizes = np.frombuffer(_offsets(texts), dtype=np.int64)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(sizes, sizes[start] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(sizes, sizes[start] + size, side="right")) - 1
         end = min(max(end, start + 1), len(texts))
         yield start, end
         start = end
