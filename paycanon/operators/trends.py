@@ -19,19 +19,24 @@ def card_velocity(ev: DataFrame, hours: int = 24) -> DataFrame:
     USD amount among its events, 0 without one.  The window is open at its older end.
 
     Attempts are dealt by customer and stretch of ``hours``, and each also goes to the next
-    stretch, where it only counts for others.  So a customer with very many attempts is worked on by
-    many tasks, and none of them sorts more than two stretches.
+    stretch, where it counts until ``hours`` after it.  So a customer with very many attempts is worked
+    on by many tasks, and none of them sorts more than two stretches.  Every task keeps running totals,
+    to which an attempt is added at its time and from which it is taken when it is too old.
     """
     width = hours * 3_600_000_000
     attempts = ev.where(F.col("payment_type") == "card").groupBy("customer_id", "correlation_id", "initiated_at").agg(
         F.coalesce(F.max("amount_usd_minor"), F.lit(0)).alias("value"))
     at = F.unix_micros("initiated_at")
-    spread = attempts.select("*", at.alias("at"), F.explode(F.array(F.lit(0), F.lit(1))).alias("later")).withColumn(
-        "stretch", F.floor(F.col("at") / F.lit(width)) + F.col("later"))
-    recent = Window.partitionBy("customer_id", "stretch").orderBy("at").rangeBetween(1 - width, 0)
+
+    def change(stretches_later: int, delay: int, sign: int) -> Column:
+        return F.struct((F.floor(at / F.lit(width)) + stretches_later).alias("stretch"), (at + delay).alias("at"), F.lit(sign).alias("sign"),
+                        F.lit(stretches_later == 0).alias("own"))
+
+    changes = attempts.select("*", F.inline(F.array(change(0, 0, 1), change(1, 0, 1), change(1, width, -1))))
+    so_far = Window.partitionBy("customer_id", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spread.withColumns({"attempts_24h": F.count(F.lit(1)).over(recent), "usd_minor_24h": F.sum("value").over(recent)})
-        .where("later = 0").select("customer_id", "correlation_id", "initiated_at", "attempts_24h", "usd_minor_24h")
+        changes.withColumns({"attempts_24h": F.sum("sign").over(so_far), "usd_minor_24h": F.sum(F.col("sign") * F.col("value")).over(so_far)})
+        .where("own").select("customer_id", "correlation_id", "initiated_at", "attempts_24h", "usd_minor_24h")
     )
 
 

@@ -1,5 +1,6 @@
 """Trend views on made-up rows: limits of windows, exact thresholds, first periods."""
 
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -42,3 +43,17 @@ def test_spikes_against_earlier_dates(spark):
     assert [tuple(r)[2:] for r in found.collect()] == [
         (4, None, None, False), (4, 4.0, 0.0, False), (9, 4.0, 0.0, False), (0, 4.0, 0.0, False), (10, 4.0, 2.0, False)]
     assert T.quarantine_spikes(spark.createDataFrame([], "run_ts string, squad string")).count() == 0
+
+
+def test_card_velocity_of_one_busy_customer(spark):
+    """Work grows with the attempts, not with their square; every attempt is made up."""
+    n, second = 120_000, 1_000_000
+    start = 1_772_323_200 * second  # 2026-03-01
+    ev = spark.range(n).select(
+        F.lit("card").alias("payment_type"), F.lit("c").alias("customer_id"), F.col("id").cast("string").alias("correlation_id"),
+        F.timestamp_micros(F.lit(start) + F.col("id") * second).alias("initiated_at"), F.lit(2).cast("bigint").alias("amount_usd_minor"))
+    began = time.monotonic()
+    got = T.card_velocity(ev).agg(F.count("*"), F.max("attempts_24h"), F.sum("attempts_24h"), F.sum("usd_minor_24h")).first()
+    total = sum(min(i + 1, 86_400) for i in range(n))
+    assert tuple(got) == (n, 86_400, total, 2 * total)
+    assert time.monotonic() - began < 30
