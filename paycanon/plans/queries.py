@@ -77,6 +77,9 @@ CORRECTED_STATES = {"cards": {" APPROVED": "APPROVED"}, "transfers": {"CANCELLED
 #: Environment variable with the secret that customer and account tokens depend on.
 TOKEN_SECRET = "PAYCANON_TOKEN_SECRET"
 
+#: Bytes of feed files in a micro-batch; one file at a time would give more batches the larger the table.
+STREAM_BATCH = 256 * 1024 ** 2
+
 FEED_TABLES = {"cards": "card_feed", "transfers": "transfer_feed", "bill_payments": "bill_feed"}
 
 
@@ -522,7 +525,7 @@ def _feed_streams(spark, data_dir, squads=None):
     wanted = squads or list(FEED_TABLES)
     return {
         squad: read_feed_stream(spark, table_files(spark, f"{base}/{FEED_TABLES[squad]}.parquet"),
-                                S.FEED_COLUMNS[squad], max_files_per_trigger=1)
+                                S.FEED_COLUMNS[squad], max_bytes_per_trigger=STREAM_BATCH)
         for squad in wanted
     }
 
@@ -564,7 +567,7 @@ def stream_ingest_feeds(spark, data_dir):
 
 
 def stream_daily_volume(spark, data_dir):
-    """Daily settled volume per payment type, maintained by a streaming aggregation."""
+    """Daily settled volume per payment type, summed up batch by batch as rows stream in."""
     root = _stream_root(spark)
     events = valid_event_stream(routed_stream(_feed_streams(spark, data_dir), rates(spark, data_dir),
                                               INGESTED_AT, spread_partitions=_cores(spark)))

@@ -58,11 +58,17 @@ def table_files(spark: SparkSession, path: str) -> FeedFiles:
 
 
 def read_feed_stream(spark: SparkSession, files: FeedFiles, columns,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed as an unbounded stream of text rows with a declared schema."""
+                     max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A feed as an unbounded stream of text rows with a declared schema.
+
+    At most one of the two limits of a micro-batch may be given.  A limit in bytes
+    keeps the number of batches low when a feed arrives as many small files.
+    """
     reader = spark.readStream.schema(S.text_schema(columns)).option("pathGlobFilter", files.pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if files.file_format == "csv":
         # With enforceSchema off, a file whose header has another order is refused, not misread.
         reader = (reader.option("header", "true").option("escape", '"').option("multiLine", "true")

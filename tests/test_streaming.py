@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paycanon import schemas as S
 from paycanon.operators.fx import default_rates
+from paycanon.plans import queries
 from paycanon.plans.jobs import validated_rows
 from paycanon.sources.store import scan_canonical, scan_quarantine
 from paycanon.streaming.ingest import (
@@ -111,3 +112,12 @@ def test_stream_views_match_batch_views(spark, data_root):
     captured = ev.where(F.col("event_type") == "card_capture").select("correlation_id")
     assert got.join(captured, "correlation_id", "left_semi").count() == 0
     assert len(multiset(got, open_cols)) == total
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    """Many small feed files give one micro-batch, not one each."""
+    spark.range(5).selectExpr("CAST(id AS STRING) AS txn_id").repartition(5).write.parquet(f"{scratch}/in/card_feed.parquet")
+    streams = queries._feed_streams(spark, f"{scratch}/in", ["cards"])
+    query = streams["cards"].writeStream.format("noop").option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start()
+    run_until_caught_up([query])
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5]
