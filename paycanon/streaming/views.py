@@ -1,33 +1,27 @@
 """Live views kept up to date by streaming aggregations.
 
-Both views keep their state in Spark's state store (inside the query's
-checkpoint), keyed so that repeats are counted rather than stored.  Each
-micro-batch emits the keys it changed (update mode); ``foreachBatch``
-writes those rows under a folder named by the batch id, replacing it, so a
-replayed batch rewrites the same folder and nothing is counted twice.  The
-current value of a key is its row from the latest batch.
+Each micro-batch is summed up by the keys of the view, and ``foreachBatch``
+writes these rows under a folder named by the batch id, replacing it, so a
+replayed batch rewrites the same folder and nothing is counted twice.  A view
+adds up the batches when it is read.  So a batch costs as much as its own rows,
+however long the stream has run, and no state is held between batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 
 
-def _batch_writer(folder: str):
+def _start(rows: DataFrame, keys: list[str], sums: list[Column], folder: str, checkpoint: str, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id:012d}")
-    return write
-
+        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id:012d}")
 
-def _start(updates: DataFrame, folder: str, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(folder)))
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
@@ -45,39 +39,31 @@ def stored_updates(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
 
 
-def current_state(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest row of every key across the written batches."""
-    updates = stored_updates(spark, folder, schema)
-    latest = F.max(BATCH).over(Window.partitionBy(*keys))
-    return updates.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop(
-        "_latest", BATCH)
-
-
 # ------------------------------------------------------- daily volume ----
 
 DAILY_KEYS = ["event_date", "payment_type", "customer_id"]
-DAILY_STATE = ("event_date date, payment_type string, customer_id string, events bigint, "
+DAILY_SUMS = ("event_date date, payment_type string, customer_id string, events bigint, "
                "usd_minor bigint")
 
 
 def start_daily_volume(events: DataFrame, folder: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Settled events per UTC day, payment type and customer, kept in state.
+    """Settled events per UTC day, payment type and customer, summed up batch by batch.
 
-    No watermark: a late row updates its own day whenever it arrives.
+    No watermark: a late row counts on its own day whenever it arrives.
     """
-    settled = events.where(F.col("status") == "settled")
-    updates = settled.groupBy(
-        F.to_date("event_timestamp").alias("event_date"), "payment_type", "customer_id"
-    ).agg(F.count(F.lit(1)).alias("events"), F.sum("amount_usd_minor").alias("usd_minor"))
-    return _start(updates, folder, checkpoint, available_now, processing_time)
+    settled = events.where(F.col("status") == "settled").select(
+        F.to_date("event_timestamp").alias("event_date"), "payment_type", "customer_id", "amount_usd_minor")
+    sums = [F.count(F.lit(1)).alias("events"), F.sum("amount_usd_minor").alias("usd_minor")]
+    return _start(settled, DAILY_KEYS, sums, folder, checkpoint, available_now, processing_time)
 
 
 def daily_volume_view(spark: SparkSession, folder: str) -> DataFrame:
     """Settled count, USD volume and exact distinct customers per day and type."""
-    state = current_state(spark, folder, DAILY_KEYS, DAILY_STATE)
+    customers = stored_updates(spark, folder, DAILY_SUMS).groupBy(*DAILY_KEYS).agg(
+        F.sum("events").alias("events"), F.sum("usd_minor").alias("usd_minor"))
     return (
-        state.groupBy("event_date", "payment_type")
+        customers.groupBy("event_date", "payment_type")
         .agg(
             F.sum("events").cast("bigint").alias("event_count"),
             (F.sum("usd_minor") / F.lit(100.0)).alias("gross_volume_usd"),
@@ -90,7 +76,7 @@ def daily_volume_view(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------ open authorizations ----
 
 AUTH_KEYS = ["correlation_id", "kind", "initiated_at", "customer_id", "amount_minor", "currency"]
-AUTH_STATE = ("correlation_id string, kind string, initiated_at timestamp, customer_id string, "
+AUTH_SUMS = ("correlation_id string, kind string, initiated_at timestamp, customer_id string, "
               "amount_minor bigint, currency string, events bigint")
 
 
@@ -100,7 +86,7 @@ def start_open_authorizations(card_events: DataFrame, folder: str, checkpoint: s
     """Per correlation id: whether a capture was seen, and its authorized auths.
 
     Captures collapse to one key per correlation id; identical auths share a
-    key and are counted, so the state grows with distinct payments.
+    key and are counted.
     """
     is_capture = F.col("event_type") == "card_capture"
     is_auth = (F.col("event_type") == "card_auth") & (F.col("status") == "authorized")
@@ -110,15 +96,14 @@ def start_open_authorizations(card_events: DataFrame, folder: str, checkpoint: s
         *[F.when(~is_capture, F.col(c)).alias(c)
           for c in ("initiated_at", "customer_id", "amount_minor", "currency")],
     )
-    updates = keyed.groupBy(*AUTH_KEYS).agg(F.count(F.lit(1)).alias("events"))
-    return _start(updates, folder, checkpoint, available_now, processing_time)
+    return _start(keyed, AUTH_KEYS, [F.count(F.lit(1)).alias("events")], folder, checkpoint, available_now, processing_time)
 
 
 def open_authorizations_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every open authorization, repeats kept: no capture of its correlation id so far."""
-    state = current_state(spark, folder, AUTH_KEYS, AUTH_STATE)
-    captured = state.where(F.col("kind") == "capture").select("correlation_id").distinct()
-    auths = state.where(F.col("kind") == "auth").join(captured, "correlation_id", "left_anti")
+    seen = stored_updates(spark, folder, AUTH_SUMS)
+    captured = seen.where(F.col("kind") == "capture").select("correlation_id").distinct()
+    auths = seen.where(F.col("kind") == "auth").join(captured, "correlation_id", "left_anti")
     return auths.select(
         "correlation_id", "initiated_at", "customer_id", "amount_minor", "currency",
         F.explode(F.array_repeat(F.lit(1), F.col("events").cast("int"))).alias("_copy"),
