@@ -16,5 +16,5 @@ def write_shared(df: DataFrame, label: str) -> DataFrame:
     recomputation of what led to it, and the plan starts anew.
     """
     folder = f"{shared_work_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -4,6 +4,7 @@ import hashlib
 import hmac
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from paycanon.functions.tokens import keyed_token
 from paycanon.operators.fx import default_rates
 from paycanon.operators.upkeep import one_event_per_key, without_personal_data
 from paycanon.plans import jobs, queries, upkeep
-from paycanon.sources.store import scan_canonical, scan_migrated
+from paycanon.sources.intermediate import write_shared
+from paycanon.sources.store import scan_canonical, scan_migrated, written_once
 from tests.test_adapters import CARD, TRANSFER, cards, feed
 from tests.test_jobs import LEGACY_ROW, T, legacy_frame
 
@@ -122,3 +124,11 @@ def test_checked_rejects_name_the_faulty_column(spark, data_root):
     known = {f"adapter:{c}" for columns in S.FEED_COLUMNS.values() for c in columns}
     assert rows and all(r.error_codes for r in rows)
     assert all(set(r.error_codes) <= known and len(r.error_codes) == 1 for r in rows if r.error_stage == "adapter")
+
+
+def test_written_tables_are_compressed_well(spark, store):
+    """Stores and intermediate tables use zstd, which takes about a third less disk than Spark's default."""
+    stored = scan_canonical(spark, store)
+    for table in (stored, write_shared(stored, "table"), written_once(stored, "table")):
+        files = [f.removeprefix("file://") for f in table.inputFiles()]
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
