@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycanon.llm.tables import with_small_side, write_shared
@@ -89,16 +89,24 @@ def with_segments(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _similar_to_earlier(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Keys of the lines within ``max_edits`` edits of an earlier, different line."""
-    shared = write_shared(
-        with_segments(lines.select("line", F.xxhash64("key").alias("id")), max_edits).groupBy("segment")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("segment"), "shared-segments",
+    """Keys of the lines within ``max_edits`` edits of an earlier, different line.
+
+    Segments travel with a number for their line, once; the text of a line is only
+    looked up when it is known to share a segment with another line.
+    """
+    numbered = lines.withColumn("id", F.xxhash64("key"))
+    segments = with_segments(numbered.select("line", "id"), max_edits).select("segment", "id")
+    same = Window.partitionBy("segment")
+    meeting = write_shared(
+        segments.withColumns({"low": F.min("id").over(same), "high": F.max("id").over(same)}).where("low < high")
+        .select("segment", "id").distinct(), "shared-segments",
     )
-    members = write_shared(
-        with_segments(lines, max_edits)
-        .join(with_small_side(shared, shared.count()), "segment", "left_semi")
-        .groupBy("segment", "key").agg(F.min("place").alias("place"), F.first("line").alias("line")), "meeting-lines",
+    ids = write_shared(meeting.select("id").distinct(), "meeting-ids")
+    texts = (
+        numbered.join(with_small_side(ids, ids.count()), "id", "left_semi")
+        .groupBy("id", "key").agg(F.min("place").alias("place"), F.first("line").alias("line"))
     )
+    members = write_shared(meeting.join(texts, "id").drop("id"), "meeting-lines")
     first = members.groupBy("segment").agg(F.min(F.struct("place", "line")).alias("x"))
     close = F.levenshtein("x.line", "y.line", max_edits) >= 0  # -1 beyond the threshold
     earlier = F.col("x.place") < F.col("y.place")

@@ -1,7 +1,9 @@
 """Repeated lines against every pair compared by brute force."""
 
 import random
+import re
 
+from paycanon.llm import line_dedup, tables
 from paycanon.llm.line_dedup import drop_repeated_lines, without_equal_texts
 
 SCHEMA = "doc_id long, text string, removed string, key int"
@@ -84,3 +86,26 @@ def test_columns_keep_their_values(spark):
     rows = [(1, line, "own", "mark"), (2, f"{line}\nnew", "own", "mark")]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed string, marks string")).orderBy("doc_id")
     assert [tuple(r) for r in found.collect()] == [(1, line, "own", "mark", 0), (2, "new", "own", "mark", 1)]
+
+
+def test_texts_are_not_sent_along_with_segments(spark, monkeypatch):
+    """Without broadcasts, as on large tables, a text would travel once for each of its line's segments."""
+    plans, write = [], line_dedup.write_shared
+
+    def recorded(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(line_dedup, "write_shared", recorded)
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", -1)
+    line = "a line that is long enough to be compared with others"
+    rows = [(1, line, "", 0), (2, f"{line}!\nnew", "", 0), (3, "another line that is like no other one in here", "", 0)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.text for r in found} == {1: line, 2: "new", 3: rows[2][1]}
+    sent = [s for p in plans if "explode([" in p for s in re.findall(r"Exchange hashpartitioning\(segment#.*\n.*", p)]
+    assert sent and not [s for s in sent if re.search(r"[\[ ]line#\d+[,\]]", s)]
