@@ -13,7 +13,7 @@ from ..operators.adapters import Adapter, unify_feeds
 from ..operators.contracts import check_contract, route_rows, split_quarantine
 from ..operators.fx import convert_to_usd
 from ..operators.migration import upgrade_legacy
-from ..sources.feeds import spread
+from ..sources.feeds import by_day, spread
 from ..sources.store import scan_canonical, scan_quarantine, write_canonical, write_migrated, write_quarantine
 
 REPORT_SCHEMA = "squad string, input_rows bigint, valid_rows bigint, quarantined_rows bigint"
@@ -25,14 +25,16 @@ def run_label(ingested_at) -> str:
 
 
 def validated_rows(feeds: Mapping[str, DataFrame], rates: DataFrame, ingested_at,
-                   adapters: Mapping[str, Adapter] | None = None) -> DataFrame:
+                   adapters: Mapping[str, Adapter] | None = None, grouped: bool = False) -> DataFrame:
     """Every feed row adapted, converted, checked and routed (one row each).
 
+    With ``grouped``, rows of a day are mapped together, ready to be written to the store.
+
     Columns: the 27 canonical columns, ``violations``, ``error``,
     ``error_stage`` and ``error_codes``; the error columns are null for a
     valid event.
     """
-    spread_feeds = {squad: spread(raw) for squad, raw in feeds.items()}
+    spread_feeds = {squad: by_day(raw, squad) if grouped else spread(raw) for squad, raw in feeds.items()}
     adapted = unify_feeds(spread_feeds, ingested_at, adapters)
     converted = convert_to_usd(adapted, rates, ingested_at)
     extra = ("adapter_error", "adapter_error_code")
@@ -56,8 +58,10 @@ def ingest(feeds: Mapping[str, DataFrame], rates: DataFrame, store_root: str,
     """
     spark = next(iter(feeds.values())).sparkSession
     label = run_label(ingested_at)
-    events, rejects = split_quarantine(validated_rows(feeds, rates, ingested_at, adapters), label)
-    write_canonical(events, store_root)
+    grouped = feeds.keys() <= S.FEED_TIME_COLUMNS.keys()
+    events, _ = split_quarantine(validated_rows(feeds, rates, ingested_at, adapters, grouped), label)
+    write_canonical(events, store_root, placed=grouped)
+    _, rejects = split_quarantine(validated_rows(feeds, rates, ingested_at, adapters), label)
     write_quarantine(rejects, quarantine_root, label)
     return count_stored(scan_canonical(spark, store_root),
                         scan_quarantine(spark, quarantine_root).where(F.col("run_ts") == label))

@@ -635,7 +635,7 @@ def quarantine_rows_checked(spark, data_dir):
 def _own_store(spark, data_dir) -> RunFolders:
     """Folders with a copy of the store that a job may change."""
     folders = new_run_folders(spark)
-    write_canonical(events(spark, data_dir), folders.store)
+    write_canonical(events(spark, data_dir), folders.store, placed=True)
     return folders
 
 

@@ -12,7 +12,8 @@ from paycanon.operators.fx import default_rates
 from paycanon.operators.migration import upgrade_legacy
 from paycanon.plans import jobs
 from paycanon.sources.feeds import scan_legacy, scan_raw_csv
-from paycanon.sources.store import scan_canonical, scan_migrated, scan_quarantine
+from paycanon.sources.store import PLACED_SETTINGS, scan_canonical, scan_migrated, scan_quarantine
+from tests.test_adapters import cards
 
 T = datetime(2026, 4, 27, 12, 0, tzinfo=timezone.utc)
 # A made-up legacy event for the tests.
@@ -152,3 +153,22 @@ def test_quarantine_run_files_layout(spark, scratch):
     assert [json.loads(r.raw) for r in out] == [{"txn_id": "TXN-1", "captured_ts": None},
                                                 {"txn_id": "TXN-2", "captured_ts": ""}]
     assert scan_quarantine_run_files(spark, os.path.join(scratch, "none")).count() == 0
+
+
+def test_ingest_moves_feed_rows_not_events(spark, scratch, monkeypatch):
+    """Made-up card rows: they are grouped by day before they are mapped, and few files hold each day."""
+    plans, write = [], jobs.write_canonical
+
+    def recorded(events, root, **options):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+        assert options == {"placed": True}
+        write(events, root, **options)
+
+    monkeypatch.setattr(jobs, "write_canonical", recorded)
+    rows = [{"txn_id": f"T{k}", "auth_ts": f"2026-03-0{k % 5 + 1}T10:00:00Z", "captured_ts": [None, ""][k % 2]} for k in range(100)]
+    settings = {key: spark.conf.get(key, None) for key in PLACED_SETTINGS}
+    report = jobs.ingest({"cards": cards(spark, *rows)}, default_rates(spark), f"{scratch}/store", f"{scratch}/rejects", "2026-04-01T06:00:00Z")
+    assert [tuple(r) for r in report.collect()] == [("cards", 100, 100, 0)]
+    assert "RebalancePartitions" in plans[0]
+    assert len(scan_canonical(spark, f"{scratch}/store").inputFiles()) == 5
+    assert settings == {key: spark.conf.get(key, None) for key in PLACED_SETTINGS}
