@@ -46,7 +46,7 @@ def backfill_days(feeds: Mapping[str, DataFrame], rates: DataFrame, store_root:
     # At most one row per day and payment type.
     stored, new = (set(map(tuple, ev.where(days).select(*S.STORE_PARTITION_COLUMNS).distinct().collect()))
                    for ev in (scan_canonical(spark, store_root), rebuilt))
-    replace_partitions(rebuilt, store_root)
+    replace_partitions(rebuilt, store_root, placed=True)
     for event_date, payment_type in stored - new:
         empty_partition(spark, store_root, event_date, payment_type)
 
