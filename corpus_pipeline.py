@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycanon.llm.decontamination import without_contaminated
-from paycanon.llm.line_dedup import drop_repeated_lines, without_equal_texts
+from paycanon.llm.line_dedup import drop_repeated_lines, groups_of_copies, without_equal_texts
 from paycanon.llm.near_duplicates import keep_one_of_each
-from paycanon.llm.near_duplicates import near_duplicates as similar_groups
 from paycanon.llm.quality import keep_good
 from paycanon.llm.queries import pack
 from paycanon.llm.tables import with_small_side, write_shared
@@ -28,16 +27,15 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove exact copies as a whole, then repeated lines and the documents of which nothing is left.
 
     Near copies share most of their lines.  If a copy lost these it would no longer resemble its
-    original and stay as a fragment, so the documents of a near-duplicate group are read as one:
+    original and stay as a fragment, so a document and its copies are read as one:
     a line that they have at the same place is no repeat.  The next stage then finds them whole.
     """
-    distinct = write_shared(without_equal_texts(docs), "distinct-texts")
-    groups = write_shared(
-        similar_groups(distinct).where("doc_id <> component_id").groupBy("doc_id").agg(F.min("component_id").alias("group")), "copies")
+    distinct = without_equal_texts(docs)
+    groups = write_shared(groups_of_copies(distinct), "copies")
     others = [F.col(f"d.`{c}`") for c in docs.columns if c != "text"]
     grouped = distinct.alias("d").join(with_small_side(groups, groups.count()).alias("g"), F.col("d.doc_id") == F.col("g.doc_id"), "left")
-    found = drop_repeated_lines(grouped.select(
-        F.coalesce("g.group", "d.doc_id").alias("doc_id"), F.col("d.text").alias("text"), F.struct(*others).alias("others")))
+    found = drop_repeated_lines(write_shared(grouped.select(
+        F.coalesce("g.group", "d.doc_id").alias("doc_id"), F.col("d.text").alias("text"), F.struct(*others).alias("others")), "grouped-texts"))
     values = {c: F.col(f"others.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed = F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(values["n_chars"])

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycanon.llm.tables import with_small_side, write_shared
+from paycanon.operators.components import connected_components
+
+#: Shingle hashes that stand for a text when copies of it are looked for.
+SKETCH_HASHES = 16
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 40, min_equal_chars: int = 12) -> DataFrame:
@@ -60,6 +64,28 @@ def without_equal_texts(documents: DataFrame) -> DataFrame:
     return x.join(y, same, "left_anti").select(documents.columns)
 
 
+def groups_of_copies(documents: DataFrame, width: int = 5) -> DataFrame:
+    """Documents that largely repeat the words of others: ``doc_id`` and ``group``, the smallest ``doc_id`` of such documents.
+
+    A text is known by the ``SKETCH_HASHES`` smallest hashes of its runs of ``width`` words.  It
+    is grouped with a document that is the first to have at least half of them.  This is an
+    estimate: it finds nearly all texts that have three of four runs in common, and some others.
+    The smallest ``doc_id`` of a group, and documents like no other, are not returned.
+    """
+    words = documents.where("doc_id IS NOT NULL").select("doc_id", F.split(F.trim(F.lower("text")), r"\s+").alias("words"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+    runs = F.transform(starts, lambda k: F.xxhash64(*[F.get("words", k + i) for i in range(width)]))
+    sketches = words.where("words[0] <> ''").select("doc_id", F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_HASHES).alias("sketch"))
+    first = F.min("doc_id").over(Window.partitionBy("hash"))
+    links = (
+        sketches.select("doc_id", F.size("sketch").alias("hashes"), F.explode("sketch").alias("hash"))
+        .withColumn("first", first).where("first < doc_id")
+        .groupBy("doc_id", "hashes", "first").agg(F.count("*").alias("shared")).where("2 * shared >= hashes")
+    )
+    return connected_components(links.select("doc_id", "first")).where("node <> component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("group"))
+
+
 def _mark(at: Column, key: Column) -> Column:
     """A line's number with the digest of its text."""
     return F.concat(F.encode(at.cast("string"), "UTF-8"), key)

@@ -35,6 +35,19 @@ def test_near_copies_go_and_shared_lines_stay_once(spark):
     assert left == set(range(1, 13)) | {202, 203}
 
 
+def test_the_line_stage_runs_without_python_workers(spark, monkeypatch):
+    rng = random.Random(12)
+    text = _text(rng, 8)
+    documents = _documents(spark, {1: text, 2: text.replace(" ", " changed ", 1), 3: _text(rng, 4), 4: text})
+
+    def refuse(*_):
+        raise AssertionError("texts are sent to Python")
+
+    monkeypatch.setattr(type(documents), "mapInArrow", refuse)
+    kept = {r.doc_id: r.text for r in corpus_pipeline.lines(spark, documents, "").collect()}
+    assert set(kept) == {1, 2, 3} and kept[2] == text.replace(" ", " changed ", 1)
+
+
 def test_decontamination_and_packing(spark, scratch):
     rng = random.Random(10)
     item = _text(rng, 2)
