@@ -72,13 +72,15 @@ def groups_of_copies(documents: DataFrame, width: int = 5) -> DataFrame:
     estimate: it finds nearly all texts that have three of four runs in common, and some others.
     The smallest ``doc_id`` of a group, and documents like no other, are not returned.
     """
-    words = documents.where("doc_id IS NOT NULL").select("doc_id", F.split(F.trim(F.lower("text")), r"\s+").alias("words"))
+    usable = documents.where("doc_id IS NOT NULL").where(F.col("text").rlike(r"\S"))
+    words = usable.select("doc_id", F.split(F.lower("text"), r"\s+").alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
     runs = F.transform(starts, lambda k: F.xxhash64(*[F.get("words", k + i) for i in range(width)]))
-    sketches = words.where("words[0] <> ''").select("doc_id", F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_HASHES).alias("sketch"))
+    sketches = words.select("doc_id", F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_HASHES).alias("sketch"))
     first = F.min("doc_id").over(Window.partitionBy("hash"))
+    # Spark would filter the input of explode for arrays that are not empty, and split a text anew for each word there.
     links = (
-        sketches.select("doc_id", F.size("sketch").alias("hashes"), F.explode("sketch").alias("hash"))
+        sketches.select("doc_id", F.size("sketch").alias("hashes"), F.explode_outer("sketch").alias("hash"))
         .withColumn("first", first).where("first < doc_id")
         .groupBy("doc_id", "hashes", "first").agg(F.count("*").alias("shared")).where("2 * shared >= hashes")
     )

@@ -4,7 +4,7 @@ import random
 import re
 
 from paycanon.llm import line_dedup, tables
-from paycanon.llm.line_dedup import drop_repeated_lines, without_equal_texts
+from paycanon.llm.line_dedup import drop_repeated_lines, groups_of_copies, without_equal_texts
 
 SCHEMA = "doc_id long, text string, removed string, key int"
 
@@ -109,3 +109,12 @@ def test_texts_are_not_sent_along_with_segments(spark, monkeypatch):
     assert {r.doc_id: r.text for r in found} == {1: line, 2: "new", 3: rows[2][1]}
     sent = [s for p in plans if "explode([" in p for s in re.findall(r"Exchange hashpartitioning\(segment#.*\n.*", p)]
     assert sent and not [s for s in sent if re.search(r"[\[ ]line#\d+[,\]]", s)]
+
+
+def test_copies_are_grouped_with_the_first_and_long_texts_take_no_longer_per_word(spark):
+    rng = random.Random(15)
+    words = ["".join(rng.choices("abdegiklmnorstu", k=6)) for _ in range(50_000)]
+    long, short = " ".join(words), " ".join(words[:200])
+    texts = {3: long, 7: f"{long} end", 8: short, 9: short.upper().replace(" ", "\n", 50), 10: " ".join(words[300:500]), 11: " ", 12: None, 13: ""}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert sorted(map(tuple, groups_of_copies(documents).collect())) == [(7, 3), (9, 8)]
