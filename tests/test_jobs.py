@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paycanon import schemas as S
+from paycanon.operators.adapters import ADAPTERS, adapt_cards
+from paycanon.operators.contracts import routed_where
 from paycanon.operators.fx import default_rates
 from paycanon.operators.migration import upgrade_legacy
 from paycanon.plans import jobs
@@ -172,3 +174,25 @@ def test_ingest_moves_feed_rows_not_events(spark, scratch, monkeypatch):
     assert "RebalancePartitions" in plans[0]
     assert len(scan_canonical(spark, f"{scratch}/store").inputFiles()) == 5
     assert settings == {key: spark.conf.get(key, None) for key in PLACED_SETTINGS}
+
+
+def test_an_event_id_needs_one_digest(spark):
+    plan = adapt_cards(cards(spark, {}), T)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.splitlines()[0].count("sha2(") == 1  # of the correlation id
+
+
+def test_rejects_are_found_without_event_keys(spark, scratch, monkeypatch):
+    """Made-up card rows, some broken: the step that writes rejects derives no keys, and finds the same codes."""
+    plans, write = [], jobs.write_quarantine
+
+    def recorded(rejects, root, label):
+        plans.append(rejects._jdf.queryExecution().optimizedPlan().toString())
+        write(rejects, root, label)
+
+    monkeypatch.setattr(jobs, "write_quarantine", recorded)
+    feed = {"cards": cards(spark, {}, {"txn_id": None}, {"customer_ref": None, "currency_code": "AE"}, {"status": "VOIDED"}, {"txn_id": None, "auth_ts": "x"})}
+    jobs.ingest(feed, default_rates(spark), f"{scratch}/store", f"{scratch}/rejects", T)
+    assert "sha2(" not in plans[0]
+    found = scan_quarantine(spark, f"{scratch}/rejects").select("error_codes", "error")
+    looked_at = routed_where(jobs.validated_rows(feed, default_rates(spark), T, ADAPTERS), False).select("error_codes", "error")
+    assert found.count() == 4 and found.exceptAll(looked_at).isEmpty()
