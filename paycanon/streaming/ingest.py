@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas as S
-from ..operators.adapters import Adapter, unify_feeds
+from ..operators.adapters import NULL_WITH, Adapter, unify_feeds
 from ..operators.contracts import check_contract, route_rows, routed_where
 from ..operators.fx import convert_to_usd
 from ..plans.jobs import run_label
-from ..sources.store import with_event_date
+from ..sources.feeds import by_day
+from ..sources.store import COMPILED, with_event_date, write_settings
 
 
 #: Tasks that may write one day and payment type of a micro-batch.
 WRITERS_PER_DAY = 4
+#: Tasks for each core that map and write the events of a feed in a micro-batch, so that each can sort its own in memory.
+WRITERS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ def routed_stream(feeds: Mapping[str, DataFrame], rates: DataFrame, ingested_at,
     extra = ("adapter_error", "adapter_error_code")
     # The adapters write the bags with to_json of a struct (or a literal "{}").
     checked = check_contract(converted.select(*S.CANONICAL_COLUMNS, *extra), ignore=extra,
-                             built_json=S.JSON_COLUMNS)
+                             built_json=S.JSON_COLUMNS, null_with=NULL_WITH if adapters is None else None)
     return route_rows(checked)
 
 
@@ -116,12 +119,11 @@ def start_stream_ingest(feeds: Mapping[str, DataFrame], rates: DataFrame, folder
     With ``available_now`` the queries process what has arrived and stop;
     otherwise they run on ``processing_time`` triggers until stopped.
     """
-    routed = routed_stream(feeds, rates, ingested_at, spread_partitions=spread_partitions)
-    # Grouping a batch by the partition columns makes each task write few
-    # partition folders; the salt spreads a very large day over a few tasks.
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(WRITERS_PER_DAY))
-    events = with_event_date(valid_event_stream(routed)).repartition(*S.STORE_PARTITION_COLUMNS, salt)
-    rejects = routed_where(routed, False).select(
+    # Raw rows are grouped by day, so each task writes few partition folders and the wide events stay where they are made.
+    cores = spread_partitions or rates.sparkSession.sparkContext.defaultParallelism
+    grouped = {squad: by_day(raw, squad, cores * WRITERS_PER_CORE, WRITERS_PER_DAY) for squad, raw in feeds.items()}
+    events = with_event_date(valid_event_stream(routed_stream(grouped, rates, ingested_at)))
+    rejects = routed_where(routed_stream(feeds, rates, ingested_at, spread_partitions=spread_partitions), False).select(
         F.lit(run_label(ingested_at)).alias("run_ts"),
         F.col("source_squad").alias("squad"),
         F.col("raw_payload").alias("raw"),
@@ -133,12 +135,13 @@ def start_stream_ingest(feeds: Mapping[str, DataFrame], rates: DataFrame, folder
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=processing_time or "30 seconds")
 
-    q_events = trigger(
-        events.writeStream.format("parquet")
-        .option("checkpointLocation", f"{folders.checkpoints}/events")
-        .partitionBy(*S.STORE_PARTITION_COLUMNS)
-        .outputMode("append")
-    ).start(folders.store)
+    with write_settings(rates.sparkSession, COMPILED):  # a query keeps the settings it was started with
+        q_events = trigger(
+            events.writeStream.format("parquet")
+            .option("checkpointLocation", f"{folders.checkpoints}/events")
+            .partitionBy(*S.STORE_PARTITION_COLUMNS)
+            .outputMode("append")
+        ).start(folders.store)
     q_rejects = trigger(
         rejects.writeStream.format("json")
         .option("checkpointLocation", f"{folders.checkpoints}/rejects")

@@ -121,3 +121,14 @@ def test_small_files_share_a_batch(spark, scratch):
     query = streams["cards"].writeStream.format("noop").option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start()
     run_until_caught_up([query])
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5]
+
+
+def test_streamed_feed_rows_are_grouped_not_events(spark, scratch, capsys):
+    """A made-up card row: raw rows are shuffled by day before they are mapped, the wide events are not."""
+    spark.createDataFrame([("T1", "2026-03-01T10:00:00Z")], "txn_id string, auth_ts string").write.parquet(f"{scratch}/in")
+    streams = {"cards": read_feed_stream(spark, FeedFiles(f"{scratch}/in"), S.CARD_FEED_COLUMNS)}
+    started = start_stream_ingest(streams, default_rates(spark), StreamFolders(f"{scratch}/s", f"{scratch}/q", f"{scratch}/c"), T)
+    run_until_caught_up(started)
+    started[0].explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" in plan and "hashpartitioning(event_date" not in plan
