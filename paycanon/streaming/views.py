@@ -100,9 +100,13 @@ def start_open_authorizations(card_events: DataFrame, folder: str, checkpoint: s
 
 
 def open_authorizations_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Every open authorization, repeats kept: no capture of its correlation id so far."""
+    """Every open authorization, repeats kept: no capture of its correlation id so far.
+
+    Captures grow with the stream, and their compressed files look smaller than they are.  So
+    they are joined by a shuffle and never gathered for a broadcast.
+    """
     seen = stored_updates(spark, folder, AUTH_SUMS)
-    captured = seen.where(F.col("kind") == "capture").select("correlation_id").distinct()
+    captured = seen.where(F.col("kind") == "capture").select("correlation_id").distinct().hint("merge")
     auths = seen.where(F.col("kind") == "auth").join(captured, "correlation_id", "left_anti")
     return auths.select(
         "correlation_id", "initiated_at", "customer_id", "amount_minor", "currency",

@@ -15,7 +15,7 @@ from paycanon.streaming.ingest import (
     start_stream_ingest, valid_event_stream,
 )
 from paycanon.streaming.views import (
-    daily_volume_view, open_authorizations_view, start_daily_volume, start_open_authorizations,
+    AUTH_SUMS, BATCH, daily_volume_view, open_authorizations_view, start_daily_volume, start_open_authorizations,
 )
 from paycanon.operators.analytics import daily_volume
 from paycanon.operators.monitoring import open_authorizations
@@ -123,6 +123,15 @@ def test_small_files_share_a_batch(spark, scratch):
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5]
 
 
+def test_open_authorizations_gather_no_captures(spark, scratch):
+    """Made-up sums of one batch: the join with all captures is no broadcast, however small their files are."""
+    spark.createDataFrame([("a", "auth", None, "C", 1, "AED", 2), ("b", "auth", None, "C", 1, "AED", 1), ("b", "capture", None, None, None, None, 1)],
+                          AUTH_SUMS).write.parquet(f"{scratch}/{BATCH}=000000000000")
+    view = open_authorizations_view(spark, scratch)
+    assert [r.correlation_id for r in view.collect()] == ["a", "a"]
+    assert "Broadcast" not in view._jdf.queryExecution().executedPlan().toString()
+
+
 def test_streamed_feed_rows_are_grouped_not_events(spark, scratch, capsys):
     """A made-up card row: raw rows are shuffled by day before they are mapped, the wide events are not."""
     spark.createDataFrame([("T1", "2026-03-01T10:00:00Z")], "txn_id string, auth_ts string").write.parquet(f"{scratch}/in")
